@@ -26,6 +26,13 @@ BR_RE = r"(?i)<br\s*/?>"
 SEMANTIC_STOPWORDS = ["microsoft", "azure", "service", "services", "database", "analytics"]
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Catalyst may otherwise inline a large expression into every place that refers to it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -86,11 +86,12 @@ def threshold_calibrate(labelled: DataFrame) -> DataFrame:
 
 
 def domain_assess(term_hits: DataFrame, scores: DataFrame, threshold) -> DataFrame:
-    """In domain on a term hit, else on a keyword score at or above the threshold."""
+    """In domain on a term hit, else on a keyword score at or above the threshold. Without a
+    calibrated threshold (null) only term hits pass."""
     t = threshold if isinstance(threshold, F.Column) else F.lit(float(threshold))
     j = term_hits.join(scores, "question_id", "left").withColumn("max_score", F.coalesce("max_score", F.lit(0.0)))
     j = j.withColumn("threshold", t.cast("double"))
-    j = j.withColumn("in_domain", F.col("term_hit") | (F.col("max_score") >= F.col("threshold")))
+    j = j.withColumn("in_domain", F.col("term_hit") | F.coalesce(F.col("max_score") >= F.col("threshold"), F.lit(False)))
     reason = F.when(F.col("term_hit"), F.lit(REASON_TERM)).when(F.col("in_domain"), F.lit(REASON_SCORE)).otherwise(F.lit(REASON_BELOW))
     return j.select("question_id", "term_hit", "max_score", "threshold", F.coalesce("in_domain", F.lit(False)).alias("in_domain"), reason.alias("reason"))
 

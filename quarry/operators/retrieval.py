@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import empty_str_array, trim_ws
+from quarry.functions.text import empty_str_array, let, trim_ws
 
 TOKEN_RE = r"[\p{L}\p{N}]+"
 K1 = 1.2
@@ -138,27 +138,37 @@ def best_scores(questions: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def hashed_embedding(text: Column, dim: int = DEFAULT_DIM) -> Column:
-    """Signed feature hashing of the text's tokens into ``dim`` buckets, L2-normalised.
+    """Signed feature hashing of the text's tokens into ``dim`` buckets.
 
-    Runs in the JVM and needs no model; it stands in when no embedding model is supplied."""
-    toks = tokens(text)
+    Runs in the JVM and needs no model; it stands in when no embedding model is supplied.
+    Buckets are sorted once, so each vector entry is a sum over one contiguous run."""
     hashed = F.transform(
-        toks,
+        tokens(text),
         lambda t: F.struct(
             F.pmod(F.xxhash64(t), F.lit(dim)).cast("int").alias("b"),
             F.when(F.pmod(F.xxhash64(F.concat(t, F.lit("#"))), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("s"),
         ),
     )
-    raw = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.aggregate(F.filter(hashed, lambda h: h["b"] == i), F.lit(0.0), lambda acc, h: acc + h["s"]),
-    )
-    return raw
+
+    def build(h: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(dim - 1)),
+            lambda i: F.aggregate(F.filter(h, lambda x: x["b"] == i), F.lit(0.0), lambda acc, x: acc + x["s"]),
+        )
+
+    return let(F.array_sort(hashed), build)
 
 
 def unit(vec: Column) -> Column:
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(vec, lambda x: (x / norm).cast("float")))
+    """The vector scaled to length 1; null for a zero vector."""
+
+    def scale(v: Column) -> Column:
+        return let(
+            F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x)),
+            lambda norm: F.when(norm > 0, F.transform(v, lambda x: (x / norm).cast("float"))),
+        )
+
+    return let(vec, scale)
 
 
 def text_embed(df: DataFrame, text_col: str, embedder: Callable | None = None, dim: int = DEFAULT_DIM, out_col: str = "embedding") -> DataFrame:
@@ -199,16 +209,22 @@ def vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "em
 
 
 def approximate_vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "embedding",
-                            bucket_length: float = 0.5, tables: int = 8, max_distance: float = 1.2, seed: int = 7) -> DataFrame:
-    """Approximate nearest chunks with random-projection LSH on unit vectors.
+                            bucket_length: float = 0.5, tables: int = 8, max_distance: float = 1.2, seed: int = 7,
+                            dim: int = DEFAULT_DIM) -> DataFrame:
+    """Approximate nearest chunks with random-projection LSH on unit vectors of size ``dim``.
 
     Euclidean distance on unit vectors ranks like cosine (``d^2 = 2 - 2 cos``); only pairs that
     share a hash bucket in some table are compared."""
     from pyspark.ml.feature import BucketedRandomProjectionLSH
     from pyspark.ml.functions import array_to_vector
 
-    q = q_vecs.where(F.col(vec).isNotNull()).select("question_id", array_to_vector(vec).alias("v"))
-    d = d_vecs.where(F.col(vec).isNotNull()).select("chunk_id", array_to_vector(vec).alias("v"))
+    def vectors(df: DataFrame, key: str) -> DataFrame:
+        zero = F.array_repeat(F.lit(0.0).cast("float"), F.lit(dim))
+        v = df.select(key, F.col(vec).isNotNull().alias("_ok"), array_to_vector(F.coalesce(F.col(vec), zero)).alias("v"))
+        return v.where("_ok").drop("_ok")
+
+    q = vectors(q_vecs, "question_id")
+    d = vectors(d_vecs, "chunk_id")
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=tables, seed=seed)
     model = lsh.fit(d)
     pairs = model.approxSimilarityJoin(q, d, max_distance, distCol="dist")

@@ -44,7 +44,7 @@ def answer_batch(spark: SparkSession, root: str, out: str, generator: Callable |
     labelled = labelled.where(F.col("in_domain").isNotNull())
     cal = grounding.threshold_calibrate(retrieval.best_scores(labelled, hits).join(labelled.select("question_id", "in_domain"), "question_id"))
     term_hits = grounding.domain_term_hit(q, grounding.domain_terms(t.tech_catalog, t.term_aliases))
-    assess = grounding.domain_assess(term_hits.crossJoin(cal.select("threshold")), retrieval.best_scores(q, hits), F.col("threshold"))
+    assess = grounding.domain_assess(term_hits.join(cal.select("threshold"), F.lit(True), "left"), retrieval.best_scores(q, hits), F.col("threshold"))
     in_domain = assess.where(F.col("in_domain")).select("question_id")
     prompts = retrieval.prompt_assemble(q.join(in_domain, "question_id", "left_semi"), hits, index)
     texts = retrieval.answer_generate(prompts, generator)

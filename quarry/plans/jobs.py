@@ -577,7 +577,7 @@ def assessments(spark, root) -> DataFrame:
     hits = grounding.domain_term_hit(q, grounding.domain_terms(t.tech_catalog, t.term_aliases))
     scores = retrieval.best_scores(q, keyword_hits(spark, root))
     threshold = calibration(spark, root).select("threshold")
-    return grounding.domain_assess(hits.crossJoin(threshold), scores, F.col("threshold"))
+    return grounding.domain_assess(hits.join(threshold, F.lit(True), "left"), scores, F.col("threshold"))
 
 
 def domain_assess(spark, root):

@@ -13,6 +13,11 @@ from quarry.sources import files
 from quarry.sources.tables import Tables
 
 
+# Gate checks that stop a load. Fragments without a source keep an empty source id by design,
+# and an empty batch is not an error, so those two checks are reported but do not block.
+BLOCKING_CHECKS = ["orphan_source", "orphan_target", "self_edge", "bad_relation_type", "bad_evidence_type"]
+
+
 class QualityGateError(RuntimeError):
     pass
 
@@ -41,8 +46,10 @@ def run_linking(spark: SparkSession, root: str, out: str, fact_path: str | None
     edges = spark.read.parquet(f"{out}/candidate_edges")
     files.table_overwrite(linking.flow_resolution_status(frags, stages, edges), f"{out}/resolution_status")
     valid = linking.validate_edges(edges, t.tech_catalog)
-    gate = linking.edge_quality_gate(valid, t.tech_catalog).where(F.col("check_name") != "empty_result")
-    failed = gate.where(~F.col("passed")).collect()
+    gate = linking.edge_quality_gate(valid, t.tech_catalog)
+    files.table_overwrite(gate, f"{out}/quality_gate")
+    gate = spark.read.parquet(f"{out}/quality_gate")
+    failed = gate.where(~F.col("passed") & F.col("check_name").isin(BLOCKING_CHECKS)).collect()
     if failed:
         raise QualityGateError(", ".join(f"{r['check_name']}={r['violations']}" for r in failed))
     fact_path = fact_path or f"{out}/fact_relation"

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import UWS, br_items, trim_ws
+from quarry.functions.text import UWS, br_items, let, trim_ws
 
 # Header tokens of the source table, in output order: category, direct technologies, flow,
 # indirect technologies.
@@ -49,13 +49,6 @@ def header_cell(cell: Column) -> Column:
     return trim_ws(F.regexp_replace(stripped, f"{UWS}+", " "))
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Without this, Catalyst may inline a large expression into every place that refers to it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _holds(token: str):
     return lambda h: F.instr(h, token) > 0
 
