@@ -156,3 +156,59 @@ def session_bundle(sessions: DataFrame, messages: DataFrame, feedback_valid: Dat
         F.coalesce("messages", F.array().cast(mtype)).alias("messages"),
         F.coalesce("feedback", F.array().cast(ftype)).alias("feedback"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB); ``[ws]`` is Unicode white space.
+
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+_TRIM = "regexp_replace({c}, '^[ws]+|[ws]+$', '', 'g')"
+
+FEEDBACK_VALIDATE_SQL = r"""
+WITH f AS (
+  SELECT post_id, {s} AS s, {i} AS i, {sc} AS sc, score AS raw_score, comment, {u} AS u, posted_at FROM feedback_posts),
+g AS (SELECT *, CASE WHEN regexp_full_match(sc, '[+-]?[0-9]+') THEN TRY_CAST(sc AS BIGINT) END AS v FROM f),
+h AS (SELECT *, CASE WHEN coalesce(s, '') = '' THEN 'missing_session'
+                     WHEN coalesce(i, '') = '' THEN 'missing_interaction'
+                     WHEN raw_score IS NOT NULL AND NOT coalesce(v IN (-1, 0, 1), false) THEN 'bad_score' END AS reason FROM g)
+SELECT post_id, s AS session_id, i AS interaction_id,
+       CASE WHEN reason IS NULL THEN CAST(coalesce(v, 0) AS INTEGER) END AS score,
+       coalesce(comment, '') AS comment, CASE WHEN coalesce(u, '') = '' THEN 'anonymous' ELSE u END AS user_id,
+       posted_at AS created_at, reason IS NULL AS valid, reason
+FROM h
+""".format(
+    s=_TRIM.format(c="session_id"), i=_TRIM.format(c="interaction_id"), sc=_TRIM.format(c="score"), u=_TRIM.format(c="user_id")
+).replace("[ws]", _WS)
+
+LOGGED_EXCHANGES_SQL = r"""
+SELECT * FROM (
+  SELECT DISTINCT ON (exchange_id) *,
+    CASE WHEN json_valid(request_body) AND json_type(request_body) = 'OBJECT' THEN
+      CASE WHEN json_type(request_body, '$.question') IS NULL OR json_type(request_body, '$.question') = 'NULL'
+                OR (json_type(request_body, '$.question') = 'VARCHAR' AND json_extract_string(request_body, '$.question') = '')
+           THEN CASE WHEN json_type(request_body, '$.query') = 'VARCHAR' THEN json_extract_string(request_body, '$.query') END
+           WHEN json_type(request_body, '$.question') = 'VARCHAR' THEN json_extract_string(request_body, '$.question') END
+    END AS q
+  FROM exchanges)
+WHERE status_code BETWEEN 200 AND 299 AND path IN ('/ask', '/api/ask')
+  AND coalesce(regexp_replace(q, '^[ws]+|[ws]+$', '', 'g'), '') <> ''
+  AND json_valid(response_body) AND json_type(response_body) = 'OBJECT'
+""".replace("[ws]", _WS)
+
+SESSION_UPSERT_SQL = r"""
+WITH e AS (
+  SELECT CASE WHEN coalesce({sh}, '') <> '' THEN {sh} ELSE interaction_id END AS session_id,
+         received_at, exchange_id, nullif({uh}, '') AS u, nullif({ch}, '') AS ch
+  FROM (""" + LOGGED_EXCHANGES_SQL + r"""))
+SELECT session_id,
+       coalesce(arg_max(u, (received_at, exchange_id)) FILTER (WHERE u IS NOT NULL), 'anonymous') AS user_id,
+       coalesce(arg_max(ch, (received_at, exchange_id)) FILTER (WHERE ch IS NOT NULL), 'unknown') AS channel,
+       min(received_at) AS created_at, max(received_at) AS updated_at
+FROM e GROUP BY session_id
+"""
+SESSION_UPSERT_SQL = (
+    SESSION_UPSERT_SQL.replace("{sh}", _TRIM.format(c="session_header"))
+    .replace("{uh}", _TRIM.format(c="user_header"))
+    .replace("{ch}", _TRIM.format(c="channel_header"))
+    .replace("[ws]", _WS)
+)

@@ -369,3 +369,142 @@ def technology_name_keys(claims: DataFrame) -> DataFrame:
     """Matching key of every distinct trimmed raw technology name."""
     names = claims.select(trim_ws("technology_raw").alias("technology_raw")).where(F.col("technology_raw") != "").distinct()
     return names.select("technology_raw", name_key("technology_raw").alias("name_key"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the curation queries over the platform tables. ``[ws]`` stands
+# for Unicode white space; the helpers below expand it before use.
+
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+
+CLEAN_CLAIMS_SQL = r"""
+WITH c AS (
+  SELECT trim(technology_raw) AS technology_raw, trim(category_raw) AS category_raw,
+         upper(trim(evidence_type)) AS evidence_type, coalesce(source_id, 'unknown_source') AS source_id,
+         CASE WHEN regexp_full_match(trim(source_row_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(source_row_number) AS INTEGER) END AS source_row_number,
+         CASE WHEN regexp_full_match(trim(item_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(item_number) AS INTEGER) END AS item_number
+  FROM tech_claims WHERE coalesce(trim(technology_raw), '') <> ''
+), k AS (
+  SELECT *, trim(regexp_replace(lower(technology_raw), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g')) AS name_key FROM c
+)
+SELECT name_key, category_raw, evidence_type, source_id, technology_raw, source_row_number, item_number FROM (
+  SELECT *, row_number() OVER (PARTITION BY name_key, category_raw, evidence_type, source_id
+    ORDER BY source_row_number NULLS LAST, (evidence_type <> 'DIRECT'), item_number NULLS LAST, technology_raw) AS rn
+  FROM k) WHERE rn = 1
+"""
+
+CURATE_TECHNOLOGY_SILVER_SQL = r"""
+WITH clean AS (""" + CLEAN_CLAIMS_SQL + r"""),
+a AS (SELECT DISTINCT trim(regexp_replace(lower(alias), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g')) AS name_key, canonical_name
+      FROM term_aliases WHERE origin = 'config' AND canonical_name IS NOT NULL),
+r AS (SELECT coalesce(a.canonical_name, c.technology_raw) AS technology_name, c.category_raw, c.evidence_type, c.source_id,
+             CASE WHEN a.canonical_name IS NOT NULL THEN 'alias_resolved' ELSE 'normalized_raw' END AS resolution_status
+      FROM clean c LEFT JOIN a USING (name_key)),
+g AS (SELECT technology_name, category_raw, evidence_type, source_id, min(resolution_status) AS resolution_status FROM r GROUP BY ALL),
+ids AS (SELECT technology_name, printf('T%04d', row_number() OVER (ORDER BY technology_name)) AS technology_id
+        FROM (SELECT DISTINCT technology_name FROM g))
+SELECT ids.technology_id, g.technology_name, g.category_raw, g.evidence_type, g.source_id, g.resolution_status
+FROM g JOIN ids USING (technology_name)
+"""
+
+CATEGORY_CLAIM_SUMMARY_SQL = r"""
+SELECT category_raw, count(DISTINCT technology_id) AS technology_count, count(*) AS claim_count
+FROM (""" + CURATE_TECHNOLOGY_SILVER_SQL + r""") GROUP BY category_raw ORDER BY technology_count DESC, category_raw
+"""
+
+CATEGORY_DIMENSION_SQL = r"""
+SELECT printf('CAT%04d', row_number() OVER (ORDER BY category_name, source_id NULLS FIRST)) AS category_id, category_name, source_id
+FROM (SELECT DISTINCT trim(category_raw) AS category_name, source_id FROM tech_claims WHERE trim(category_raw) <> '')
+"""
+
+CATEGORY_SUMMARY_SQL = r"""
+WITH cats AS (""" + CATEGORY_DIMENSION_SQL + r"""),
+n AS (SELECT category_name, count(DISTINCT technology_id) AS c FROM tech_catalog WHERE category_name IS NOT NULL GROUP BY 1)
+SELECT cats.category_id, cats.category_name, coalesce(n.c, 0) AS technology_count FROM cats LEFT JOIN n USING (category_name)
+"""
+
+TECHNOLOGY_LAYERS_SQL = r"""
+SELECT c.technology_id, c.technology_name, r.layer_code, r.layer_name,
+       CASE WHEN r.layer_code IS NOT NULL THEN 'resolved_rule' ELSE 'unresolved' END AS resolution_status
+FROM tech_catalog c LEFT JOIN (SELECT DISTINCT canonical_name, layer_code, layer_name FROM layer_rules) r
+  ON c.technology_name = r.canonical_name
+"""
+
+TECHNOLOGY_EXPLORER_SQL = r"""
+WITH m AS (
+  SELECT canonical_name, layer_name,
+         CASE WHEN regexp_full_match(trim(layer_code), '[+-]?[0-9]+') THEN TRY_CAST(trim(layer_code) AS INTEGER) END AS layer_order
+  FROM layer_rules WHERE layer_name IS NOT NULL),
+b AS (SELECT *, row_number() OVER (PARTITION BY canonical_name ORDER BY layer_order NULLS LAST, layer_name) AS rn FROM m)
+SELECT c.technology_key, c.technology_id, c.technology_name, c.category_name,
+       coalesce(b.layer_name, 'Unmapped') AS architecture_layer, b.layer_order, c.source_id
+FROM tech_catalog c LEFT JOIN b ON b.canonical_name = c.technology_name AND b.rn = 1
+"""
+
+CATALOG_SLICE_SQL = r"""
+SELECT technology_key, technology_id, technology_name, category_name, architecture_layer
+FROM (""" + TECHNOLOGY_EXPLORER_SQL + r""")
+WHERE category_name IN ('데이터 통합 (Integration)', 'AI 서비스') AND architecture_layer IN ('Storage', 'AI', 'Unmapped')
+"""
+
+TECHNOLOGY_CHUNKS_SQL = r"""
+WITH b AS (
+  SELECT canonical_name, layer_name, row_number() OVER (PARTITION BY canonical_name ORDER BY layer_code, layer_name) AS rn
+  FROM layer_rules WHERE layer_code IS NOT NULL),
+c AS (
+  SELECT t.*, b.layer_name AS layer,
+         row_number() OVER (ORDER BY TRY_CAST(regexp_extract(t.technology_id, '([0-9]+)', 1) AS BIGINT) NULLS LAST, t.technology_id) AS pos
+  FROM tech_catalog t LEFT JOIN b ON b.canonical_name = t.technology_name AND b.rn = 1)
+SELECT printf('CH%04d', pos) AS chunk_id,
+       'Technology: ' || technology_name || ' | Category: ' || coalesce(category_name, 'Unresolved') || ' | Architecture: ' || coalesce(layer, 'Unresolved') AS content,
+       [technology_name] AS technology, [technology_id] AS technology_ids,
+       CASE WHEN category_name IS NULL THEN []::VARCHAR[] ELSE [category_name] END AS category,
+       CASE WHEN layer IS NULL THEN []::VARCHAR[] ELSE [layer] END AS architecture_layer,
+       []::VARCHAR[] AS company, 'DIRECT' AS evidence_type, source_id
+FROM c
+"""
+
+QUARANTINED_FLOW_FRAGMENTS_SQL = r"""
+SELECT source_id, source_row_number, source_line_number, frag AS flow_fragment_raw, trim(category_raw) AS category_raw,
+       CAST(len(regexp_split_to_array(frag, '\s*(?:→|->)\s*')) AS INTEGER) AS parts,
+       'ambiguous_flow_fragment' AS resolution_status
+FROM (SELECT *, trim(flow_fragment_raw) AS frag FROM (SELECT DISTINCT * FROM flow_cells))
+WHERE frag <> '' AND len(regexp_split_to_array(frag, '\s*(?:→|->)\s*')) <> 2
+"""
+
+SINGLE_ARROW_RELATIONS_SQL = r"""
+WITH f AS (
+  SELECT source_id, source_row_number, t.flow_fragment_raw, regexp_split_to_array(t.flow_fragment_raw, '\s*(?:→|->)\s*') AS parts
+  FROM (SELECT DISTINCT * FROM flow_cells) c CROSS JOIN LATERAL (SELECT trim(c.flow_fragment_raw) AS flow_fragment_raw) t
+  WHERE t.flow_fragment_raw <> ''),
+e AS (SELECT source_id, source_row_number, flow_fragment_raw, trim(parts[1]) AS src, trim(parts[2]) AS dst FROM f WHERE len(parts) = 2),
+a AS (SELECT DISTINCT trim(regexp_replace(lower(alias), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g')) AS k, canonical_name
+      FROM term_aliases WHERE origin = 'config' AND canonical_name IS NOT NULL),
+s AS (SELECT e.*, coalesce(a.canonical_name, e.src) AS source_technology_name FROM e
+      LEFT JOIN a ON a.k = trim(regexp_replace(lower(e.src), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g'))),
+d AS (SELECT s.*, coalesce(a.canonical_name, s.dst) AS target_technology_name FROM s
+      LEFT JOIN a ON a.k = trim(regexp_replace(lower(s.dst), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g')))
+SELECT d.source_id, d.source_row_number, d.flow_fragment_raw, d.source_technology_name, d.target_technology_name,
+       cs.technology_id AS source_technology_id, ct.technology_id AS target_technology_id,
+       'flows_to' AS relation_type, 'DIRECT' AS evidence_type,
+       CASE WHEN cs.technology_id IS NOT NULL AND ct.technology_id IS NOT NULL THEN 'resolved' ELSE 'unresolved_technology' END AS resolution_status
+FROM d LEFT JOIN tech_catalog cs ON cs.technology_name = d.source_technology_name
+       LEFT JOIN tech_catalog ct ON ct.technology_name = d.target_technology_name
+"""
+
+BRONZE_CLAIMS_TYPED_SQL = r"""
+SELECT extract_record_id, source_id,
+  CASE WHEN regexp_full_match(trim(source_row_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(source_row_number) AS INTEGER) END AS source_row_number,
+  CASE WHEN regexp_full_match(trim(source_line_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(source_line_number) AS INTEGER) END AS source_line_number,
+  source_row_sha256, source_cell,
+  CASE WHEN regexp_full_match(trim(item_number), '[+-]?[0-9]+') THEN TRY_CAST(trim(item_number) AS INTEGER) END AS item_number,
+  evidence_type, category_raw, technology_raw, resolution_status,
+  CAST(try_strptime(nullif(regexp_extract(landed_path, '^[^/]*/[^/]*/([0-9]{4}/[0-9]{2}/[0-9]{2})(/|$)', 1), ''), '%Y/%m/%d') AS DATE) AS load_date
+FROM tech_claims
+"""
+
+TECHNOLOGY_NAME_KEYS_SQL = r"""
+SELECT DISTINCT technology_raw, trim(regexp_replace(lower(technology_raw), '[^0-9a-zA-Z가-힣+#.]+', ' ', 'g')) AS name_key
+FROM (SELECT regexp_replace(technology_raw, '^[ws]+|[ws]+$', '', 'g') AS technology_raw FROM tech_claims)
+WHERE technology_raw <> ''
+""".replace("[ws]", _WS)

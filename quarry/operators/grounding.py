@@ -143,3 +143,18 @@ def answer_guard(answers: DataFrame, assessments: DataFrame, refusal_text: str =
         F.when(out, empty_str_array()).otherwise(F.col("grounded_technology_ids")).alias("grounded_technology_ids"),
         F.when(out, F.lit(BLOCKED)).alias("guard_status"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB); ``[ws]`` is Unicode white space.
+
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+
+QUESTION_VALIDATE_SQL = r"""
+SELECT question_id, reason IS NULL AS valid, CASE WHEN reason IS NULL THEN t END AS question, reason
+FROM (
+  SELECT question_id, regexp_replace(question, '^[ws]+|[ws]+$', '', 'g') AS t,
+         CASE WHEN question IS NULL OR length(question) NOT BETWEEN 1 AND 4000 THEN 'length'
+              WHEN regexp_replace(question, '^[ws]+|[ws]+$', '', 'g') = '' THEN 'blank' END AS reason
+  FROM questions)
+""".replace("[ws]", _WS)

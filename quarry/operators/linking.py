@@ -413,3 +413,42 @@ def unmatched_token_topk(flow_cells: DataFrame, catalog: DataFrame, k: int = 40,
     return top.join(ex, "token").select("token", F.col("occurrences").cast("long"), "examples").orderBy(
         F.col("occurrences").desc(), F.col("token").asc()
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB); ``[ws]`` is Unicode white space.
+
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+_TRIM = "regexp_replace({c}, '^[ws]+|[ws]+$', '', 'g')"
+_RAW_KEY = (
+    "trim(regexp_replace(replace(lower(" + _TRIM + "), '&', ' and '), '[^0-9a-z가-힣]+', ' ', 'g'))"
+)
+
+CATALOG_SEMANTIC_KEYS_SQL = r"""
+SELECT technology_id, technology_name, raw_key,
+       array_to_string(list_filter(string_split(raw_key, ' '),
+         lambda t: t <> '' AND t NOT IN ('microsoft', 'azure', 'service', 'services', 'database', 'analytics')), ' ') AS semantic_key
+FROM (SELECT *, {rk} AS raw_key FROM tech_catalog)
+""".replace("{rk}", _RAW_KEY.format(c="technology_name")).replace("[ws]", _WS)
+
+VALID_ALIAS_SEEDS_SQL = r"""
+SELECT DISTINCT a.alias, a.canonical_name FROM (
+  SELECT {a} AS alias, {c} AS canonical_name FROM term_aliases WHERE origin = 'config' AND canonical_name IS NOT NULL) a
+WHERE a.alias <> '' AND a.alias <> a.canonical_name AND a.canonical_name IN (SELECT technology_name FROM tech_catalog)
+""".replace("{a}", _TRIM.format(c="alias")).replace("{c}", _TRIM.format(c="canonical_name")).replace("[ws]", _WS)
+
+FLOW_STAGES_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT coalesce({sid}, '') AS source_id,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(flow_fragment_raw, '(?i)<br\s*/?>', ' ', 'g'), '[\r\n]', ' ', 'g'),
+                        '[ws]+', ' ', 'g'), '^[ws]+|[ws]+$', '', 'g') AS flow
+  FROM flow_cells),
+p AS (
+  SELECT source_id, flow,
+         list_filter(list_transform(regexp_split_to_array(flow, '[ws]*(?:→|->|⇒|➜|⟶|=>|—>)[ws]*'),
+                                    lambda x: regexp_replace(x, '^[ws]+|[ws]+$', '', 'g')), lambda x: x <> '') AS parts
+  FROM f WHERE flow <> '')
+SELECT source_id, flow, CAST(generate_subscripts(parts, 1) AS INTEGER) AS stage_no, unnest(parts) AS stage,
+       CAST(len(parts) AS INTEGER) AS stage_count
+FROM p
+""".replace("{sid}", _TRIM.format(c="source_id")).replace("[ws]", _WS)

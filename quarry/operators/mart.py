@@ -240,3 +240,62 @@ def layer_mapping_merge(index: DataFrame, rules: DataFrame, catalog: DataFrame)
         F.col("w.layer_order").cast("int").alias("layer_order"),
         F.when(F.col("w._p") == 0, "explicit").otherwise("chunk").alias("origin"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the mart reports over the platform tables.
+
+_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+
+LATEST_REQUEST_STATUS_SQL = r"""
+SELECT (SELECT count(*) FROM tech_catalog) AS technologies,
+       (SELECT count(DISTINCT category_name) FROM tech_catalog) AS categories,
+       (SELECT count(*) FROM request_facts) AS requests,
+       l.request_key AS latest_request_key, l.request_timestamp AS latest_request_timestamp, l.status AS latest_status,
+       l.latency_ms AS latest_latency_ms, l.citation_flag AS latest_citation_flag
+FROM (SELECT 1 AS one) LEFT JOIN (SELECT * FROM request_facts ORDER BY request_key DESC LIMIT 1) l ON true
+"""
+
+REQUEST_DETAIL_SQL = r"""
+SELECT request_key, request_timestamp, status, latency_ms, retrieved_chunk_count, citation_flag, feedback_score, model_name
+FROM request_facts ORDER BY request_key
+"""
+
+REQUEST_DAILY_SUMMARY_SQL = r"""
+SELECT {day} AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'success') AS successful_requests,
+       count(*) FILTER (WHERE citation_flag) AS cited_requests,
+       CAST(avg(CAST(latency_ms AS DECIMAL(18,2))) AS DECIMAL(22,6)) AS avg_latency_ms,
+       CAST(avg(CAST(retrieved_chunk_count AS DECIMAL(18,2))) AS DECIMAL(22,6)) AS avg_chunk_count,
+       CAST(avg(CAST(feedback_score AS DECIMAL(18,2))) AS DECIMAL(22,6)) AS avg_feedback
+FROM request_facts GROUP BY 1
+""".replace("{day}", _UTC_DAY.format(c="request_timestamp"))
+
+GROUNDED_BY_TECHNOLOGY_SQL = r"""
+SELECT c.technology_id, c.technology_name, count(DISTINCT b.request_key) AS grounded_request_count
+FROM request_tech_links b JOIN tech_catalog c USING (technology_key)
+GROUP BY 1, 2 ORDER BY 3 DESC, 2, 1
+"""
+
+REPORT_MEASURES_SQL = r"""
+WITH r AS (
+  SELECT f.*, f.request_key IN (SELECT request_key FROM request_tech_links) AS linked FROM request_facts f),
+d AS (SELECT model_name, {day} AS day, avg(latency_ms) AS m FROM r GROUP BY 1, 2),
+a AS (
+  SELECT model_name, count(*) AS requests, count(*) FILTER (WHERE status = 'success') AS successful,
+         count(*) FILTER (WHERE citation_flag) AS cited, count(*) FILTER (WHERE linked) AS grounded,
+         CAST(avg(latency_ms) AS DOUBLE) AS weighted_latency_ms
+  FROM r GROUP BY 1),
+dm AS (SELECT model_name, CAST(avg(m) AS DOUBLE) AS mean_daily_latency_ms FROM d GROUP BY 1)
+SELECT a.model_name, a.requests, a.successful, a.cited, a.grounded,
+       a.successful / a.requests AS success_rate, a.cited / a.requests AS citation_rate, a.grounded / a.requests AS grounding_rate,
+       dm.mean_daily_latency_ms, a.weighted_latency_ms
+FROM a LEFT JOIN dm ON a.model_name IS NOT DISTINCT FROM dm.model_name
+""".replace("{day}", _UTC_DAY.format(c="request_timestamp"))
+
+LAYER_COVERAGE_SQL_TEMPLATE = r"""
+SELECT count(*) AS total_technologies,
+       count(*) FILTER (WHERE architecture_layer <> 'Unmapped') AS mapped_technologies,
+       count(DISTINCT architecture_layer) FILTER (WHERE architecture_layer <> 'Unmapped') AS distinct_layers
+FROM ({explorer})
+"""

@@ -101,3 +101,37 @@ def partition_profile(df: DataFrame, n: int, key: str) -> DataFrame:
     """Rows per partition after hash repartitioning on ``key``: a quick skew probe."""
     r = df.repartition(n, key).select(F.spark_partition_id().alias("partition"))
     return r.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the mart checks.
+
+
+def _uniqueness_sql(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return (
+        f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, coalesce(sum(n), 0) AS rows, "
+        f"count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS duplicate_keys, coalesce(sum(n), 0) = count(*) AS passed "
+        f"FROM (SELECT {k}, count(*) AS n FROM {table} GROUP BY {k})"
+    )
+
+
+KEY_UNIQUENESS_CHECK_SQL = "\nUNION ALL\n".join([
+    _uniqueness_sql("request_facts", ["request_key"]),
+    _uniqueness_sql("request_facts", ["request_id"]),
+    _uniqueness_sql("tech_catalog", ["technology_key"]),
+    _uniqueness_sql("tech_catalog", ["technology_id"]),
+    _uniqueness_sql("tech_catalog", ["technology_name"]),
+    _uniqueness_sql("request_tech_links", ["request_key", "technology_key"]),
+])
+
+VERIFY_MART_TABLES_SQL = r"""
+SELECT 'request_facts_rows' AS check_name, count(*) AS actual, count(*) > 0 AS passed FROM request_facts
+UNION ALL SELECT 'tech_catalog_rows', count(*), count(*) > 0 FROM tech_catalog
+UNION ALL SELECT 'request_tech_links_rows', count(*), count(*) > 0 FROM request_tech_links
+UNION ALL SELECT 'request_key_duplicates', count(*), count(*) = 0 FROM (SELECT request_key FROM request_facts GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'technology_key_duplicates', count(*), count(*) = 0 FROM (SELECT technology_key FROM tech_catalog GROUP BY 1 HAVING count(*) > 1)
+UNION ALL SELECT 'bridge_pair_duplicates', count(*), count(*) = 0 FROM (SELECT request_key, technology_key FROM request_tech_links GROUP BY 1, 2 HAVING count(*) > 1)
+UNION ALL SELECT 'bridge_orphan_requests', count(*), count(*) = 0 FROM request_tech_links WHERE request_key NOT IN (SELECT request_key FROM request_facts)
+UNION ALL SELECT 'bridge_orphan_technologies', count(*), count(*) = 0 FROM request_tech_links WHERE technology_key NOT IN (SELECT technology_key FROM tech_catalog)
+"""
