@@ -9,8 +9,10 @@ from quarry.plans import jobs
 from tests.oracle_compare import diff, duck_rows, spark_rows
 
 
+@pytest.mark.parametrize("which", ["data", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_reference_sql(spark, data_dir, odd_dir, name, which):
+    data_dir = data_dir if which == "data" else odd_dir
     df = getattr(jobs, name)(spark, data_dir)
     cols = df.columns
     got = spark_rows(df, cols)
