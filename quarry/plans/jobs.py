@@ -186,6 +186,12 @@ def curate_by_load_date(spark, root, load_date=None):
     return curate.curate_silver(day, t.term_aliases, DEFAULT_SOURCE)
 
 
+def partition_profile(spark, root, partitions: int = 8):
+    """Rows per partition when claims are hash-partitioned on their name key: a skew probe."""
+    claims = curate.clean_claims(_t(spark, root).tech_claims, DEFAULT_SOURCE, dedupe=False)
+    return quality.partition_profile(claims, partitions, "name_key")
+
+
 def bronze_claims_typed(spark, root):
     return curate.bronze_claims_typed(_t(spark, root).tech_claims)
 
@@ -211,16 +217,23 @@ def parsed_documents(spark, root) -> DataFrame:
 
 
 def source_table_rows(spark, root):
+    """Data rows of accepted documents; rejected documents and their reasons are written aside."""
+    parsed = parsed_documents(spark, root)
+    files.table_overwrite(markdown.rejected_documents(parsed), f"{work_folder(spark, 'table-rows')}/rejected_documents")
+    return markdown.table_rows(parsed)
+
+
+def table_rows(spark, root) -> DataFrame:
     return markdown.table_rows(parsed_documents(spark, root))
 
 
 def flow_fragment_items(spark, root):
-    f = markdown.fragment_items(source_table_rows(spark, root))
+    f = markdown.fragment_items(table_rows(spark, root))
     return f.select("doc_id", "source_id", "source_row_number", "source_line_number", "item_number", "category_raw", "flow_fragment_raw")
 
 
 def row_entity_extracts(spark, root):
-    r = source_table_rows(spark, root)
+    r = table_rows(spark, root)
     return r.select(
         "doc_id", "source_id", "source_row_number", "source_line_number",
         markdown.row_sha256(F.col("raw_line")).alias("source_row_sha256"),
@@ -232,7 +245,7 @@ def row_entity_extracts(spark, root):
 
 
 def extracted_claims(spark, root) -> DataFrame:
-    c = markdown.claim_items(source_table_rows(spark, root))
+    c = markdown.claim_items(table_rows(spark, root))
     return c.select(
         "doc_id", "source_id", "source_row_number", "source_line_number", "source_row_sha256", "source_cell",
         "item_number", "evidence_type", "category_raw", "technology_raw", "resolution_status",
@@ -557,11 +570,11 @@ def domain_term_hit(spark, root):
     return grounding.domain_term_hit(questions_valid(spark, root), grounding.domain_terms(t.tech_catalog, t.term_aliases))
 
 
-def calibration(spark, root) -> DataFrame:
+def calibration(spark, root, hits: DataFrame | None = None) -> DataFrame:
     t = _t(spark, root)
     v = grounding.question_validate(t.questions).where(F.col("valid"))
     labelled = v.join(t.questions.select("question_id", "in_domain"), "question_id").where(F.col("in_domain").isNotNull())
-    scores = retrieval.best_scores(labelled, keyword_hits(spark, root))
+    scores = retrieval.best_scores(labelled, hits if hits is not None else keyword_hits(spark, root))
     return grounding.threshold_calibrate(scores.join(labelled.select("question_id", "in_domain"), "question_id"))
 
 
@@ -575,8 +588,9 @@ def assessments(spark, root) -> DataFrame:
     t = _t(spark, root)
     q = questions_valid(spark, root)
     hits = grounding.domain_term_hit(q, grounding.domain_terms(t.tech_catalog, t.term_aliases))
-    scores = retrieval.best_scores(q, keyword_hits(spark, root))
-    threshold = calibration(spark, root).select("threshold")
+    kw = keyword_hits(spark, root).persist()
+    scores = retrieval.best_scores(q, kw)
+    threshold = calibration(spark, root, kw).select("threshold")
     return grounding.domain_assess(hits.join(threshold, F.lit(True), "left"), scores, F.col("threshold"))
 
 
