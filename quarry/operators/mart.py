@@ -299,3 +299,14 @@ SELECT count(*) AS total_technologies,
        count(DISTINCT architecture_layer) FILTER (WHERE architecture_layer <> 'Unmapped') AS distinct_layers
 FROM ({explorer})
 """
+
+INTERACTION_DAILY_SUMMARY_SQL_TEMPLATE = r"""
+WITH i AS ({logged}),
+fb AS (SELECT interaction_id, arg_max(score, (created_at, post_id)) AS feedback_score FROM ({feedback}) WHERE valid GROUP BY 1)
+SELECT CAST(timezone('UTC', i.received_at) AS DATE) AS day, count(*) AS interactions,
+       count(*) FILTER (WHERE json_type(i.response_body, '$.grounded') = 'BOOLEAN' AND json_extract(i.response_body, '$.grounded')::BOOLEAN) AS grounded_interactions,
+       CAST(avg(CAST(i.latency_ms AS DECIMAL(18,2))) AS DECIMAL(22,6)) AS avg_latency_ms,
+       CAST(avg(CAST(fb.feedback_score AS DECIMAL(18,2))) AS DECIMAL(22,6)) AS avg_feedback
+FROM i LEFT JOIN fb ON fb.interaction_id = i.interaction_id
+GROUP BY 1
+"""

@@ -208,3 +208,23 @@ def grounding_audit(logged: DataFrame, requests: DataFrame, bridge: DataFrame) -
     )
     r = r.select(F.lit("request").alias("source"), "subject", F.explode("problems").alias("problem")).where(F.col("problem").isNotNull())
     return e.unionByName(r).distinct()
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the logged exchanges (see ``conversations.LOGGED_EXCHANGES_SQL``).
+
+_WS = r"[\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]"
+
+REQUEST_BRIDGE_BUILD_SQL_TEMPLATE = r"""
+WITH l AS ({logged}),
+ids AS (
+  SELECT DISTINCT interaction_id AS request_id, regexp_replace(x, '^[ws]+|[ws]+$', '', 'g') AS technology_id
+  FROM (SELECT interaction_id,
+               unnest(CASE WHEN json_type(response_body, '$.grounded_technology_ids') = 'ARRAY'
+                           THEN json_extract_string(response_body, '$.grounded_technology_ids[*]') ELSE []::VARCHAR[] END) AS x
+        FROM l)
+  WHERE x IS NOT NULL AND regexp_replace(x, '^[ws]+|[ws]+$', '', 'g') <> ''),
+j AS (SELECT ids.*, c.technology_key FROM ids LEFT JOIN tech_catalog c USING (technology_id)),
+bad AS (SELECT DISTINCT request_id FROM j WHERE technology_key IS NULL)
+SELECT request_id, technology_id, technology_key FROM j WHERE request_id NOT IN (SELECT request_id FROM bad)
+""".replace("[ws]", _WS)

@@ -5,7 +5,7 @@ over views named after the platform tables."""
 
 from __future__ import annotations
 
-from quarry.operators import conversations, curate, grounding, linking, mart, quality
+from quarry.operators import conversations, curate, grounding, linking, mart, quality, requests
 
 ORACLES: dict[str, str] = {
     "clean_claims": curate.CLEAN_CLAIMS_SQL,
@@ -35,4 +35,8 @@ ORACLES: dict[str, str] = {
     "catalog_semantic_keys": linking.CATALOG_SEMANTIC_KEYS_SQL,
     "valid_alias_seeds": linking.VALID_ALIAS_SEEDS_SQL,
     "flow_stages": linking.FLOW_STAGES_SQL,
+    "interaction_daily_summary": mart.INTERACTION_DAILY_SUMMARY_SQL_TEMPLATE.replace(
+        "{logged}", conversations.LOGGED_EXCHANGES_SQL
+    ).replace("{feedback}", conversations.FEEDBACK_VALIDATE_SQL),
+    "request_bridge_build": requests.REQUEST_BRIDGE_BUILD_SQL_TEMPLATE.replace("{logged}", conversations.LOGGED_EXCHANGES_SQL),
 }
