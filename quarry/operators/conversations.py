@@ -212,3 +212,18 @@ SESSION_UPSERT_SQL = (
     .replace("{ch}", _TRIM.format(c="channel_header"))
     .replace("[ws]", _WS)
 )
+
+STORE_CONVERSATIONS_SQL = r"""
+WITH l AS (""" + LOGGED_EXCHANGES_SQL + r"""),
+b AS (
+  SELECT CASE WHEN coalesce({sh}, '') <> '' THEN {sh} ELSE interaction_id END AS session_id, interaction_id,
+         {q} AS question, received_at, response_body FROM l)
+SELECT session_id, interaction_id, 'user' AS role, question AS content, CAST(NULL AS BOOLEAN) AS grounded,
+       []::VARCHAR[] AS citation_chunk_ids, []::VARCHAR[] AS grounded_technology_ids, received_at AS created_at FROM b
+UNION ALL
+SELECT session_id, interaction_id, 'assistant', coalesce(json_extract_string(response_body, '$.answer'), ''),
+       CASE WHEN json_type(response_body, '$.grounded') = 'BOOLEAN' THEN json_extract(response_body, '$.grounded')::BOOLEAN END,
+       CASE WHEN json_type(response_body, '$.citations') = 'ARRAY' THEN json_extract_string(response_body, '$.citations[*].chunk_id') ELSE []::VARCHAR[] END,
+       CASE WHEN json_type(response_body, '$.grounded_technology_ids') = 'ARRAY' THEN json_extract_string(response_body, '$.grounded_technology_ids[*]') ELSE []::VARCHAR[] END,
+       received_at FROM b
+""".replace("{sh}", _TRIM.format(c="session_header")).replace("{q}", _TRIM.format(c="q")).replace("[ws]", _WS)

@@ -32,6 +32,7 @@ ORACLES: dict[str, str] = {
     "question_validate": grounding.QUESTION_VALIDATE_SQL,
     "feedback_validate": conversations.FEEDBACK_VALIDATE_SQL,
     "session_upsert": conversations.SESSION_UPSERT_SQL,
+    "store_conversations": conversations.STORE_CONVERSATIONS_SQL,
     "catalog_semantic_keys": linking.CATALOG_SEMANTIC_KEYS_SQL,
     "valid_alias_seeds": linking.VALID_ALIAS_SEEDS_SQL,
     "flow_stages": linking.FLOW_STAGES_SQL,
