@@ -19,6 +19,10 @@ from quarry.functions.text import parse_load_date, to_int, trim_ws
 
 CSV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Null marker of bronze CSV files: with every field quoted, an empty field cannot tell a null
+# from an empty string, so nulls are written as \N.
+BRONZE_NULL = "\\N"
+
 
 # ---------------------------------------------------------------------------------------------
 # Bronze
@@ -45,10 +49,15 @@ def bronze_landing_copy(landed: DataFrame, root: str, entity: str) -> DataFrame:
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
+        .option("nullValue", BRONZE_NULL)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("year", "month", "day")
         .csv(target)
     )
     back = bronze_scan(landed.sparkSession, target, landed.schema)
+    loaded = landed.select(d.alias("load_date")).distinct()
+    back = back.join(loaded, "load_date", "left_semi")
     return back.groupBy(F.lit(entity).alias("entity"), "load_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -58,7 +67,10 @@ def bronze_scan(spark: SparkSession, folder: str, schema: T.StructType, load_dat
     With ``load_date`` only that date's folder is read (partition pruning)."""
     fields = [T.StructField(f.name, T.StringType(), True) for f in schema.fields if f.name not in ("year", "month", "day")]
     s = T.StructType(fields + [T.StructField("year", T.StringType()), T.StructField("month", T.StringType()), T.StructField("day", T.StringType())])
-    df = spark.read.schema(s).option("header", True).option("escape", '"').csv(folder)
+    df = (
+        spark.read.schema(s).option("header", True).option("escape", '"').option("nullValue", BRONZE_NULL)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+    )
     if load_date is not None:
         y, m, dd = str(load_date).split("-")
         df = df.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == dd))
@@ -112,6 +124,8 @@ def _csv_writer(df: DataFrame):
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
@@ -140,7 +154,10 @@ def current_snapshot(spark: SparkSession, root: str) -> str:
 
 def read_snapshot_strings(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", "\u0000").csv(path)
+    return (
+        spark.read.schema(schema).option("header", True).option("escape", '"').option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
 
 
 def typed_snapshot(df: DataFrame, types: dict[str, str]) -> DataFrame:
