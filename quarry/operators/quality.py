@@ -79,6 +79,40 @@ def verify_mart(requests: DataFrame, bridge: DataFrame, catalog: DataFrame) -> D
     return out
 
 
+def table_reconcile(tables: dict[str, DataFrame], required: dict[str, list[str]] | None = None,
+                    expected_rows: dict[str, int] | None = None, equal_counts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Reconcile written tables: required columns present, row counts as expected (or above 0
+    when no count is given) and paired tables (such as silver and gold) of equal size.
+
+    All counts come from one aggregate per table; every check is reported."""
+    spark = next(iter(tables.values())).sparkSession
+    counts = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    counts = counts.persist()
+    expected = spark.createDataFrame(
+        [(t, (expected_rows or {}).get(t)) for t in tables], "table_name string, expected long"
+    )
+    rows = counts.join(expected, "table_name").select(
+        F.concat(F.col("table_name"), F.lit("_rows")).alias("check_name"),
+        F.col("n").cast("long").alias("actual"),
+        F.when(F.col("expected").isNull(), F.col("n") > 0).otherwise(F.col("n") == F.col("expected")).alias("passed"),
+    )
+    cols = [(f"{t}_columns", len(m), not m) for t, m in missing_columns(tables, required or {}).items()]
+    out = rows
+    if cols:
+        out = out.unionByName(spark.createDataFrame(cols, "check_name string, actual long, passed boolean"))
+    for left, right in equal_counts or []:
+        a = counts.where(F.col("table_name") == left).select(F.col("n").alias("a"))
+        b = counts.where(F.col("table_name") == right).select(F.col("n").alias("b"))
+        out = out.unionByName(a.crossJoin(b).select(
+            F.lit(f"{left}_equals_{right}").alias("check_name"), (F.col("a") - F.col("b")).cast("long").alias("actual"),
+            (F.col("a") == F.col("b")).alias("passed"),
+        ))
+    return out
+
+
 def run_manifest(parsed_docs: DataFrame) -> DataFrame:
     """Per document: content hash (byte-order mark included), status and extract counts."""
     rows = F.col("rows")

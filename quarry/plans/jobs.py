@@ -76,7 +76,15 @@ def curate_technology_silver(spark, root):
         files.table_overwrite(df, f"{out}/{name}")
     chunks = curate.technology_chunks(dim, t.layer_rules)
     files.jsonl_sink(chunks, f"{out}/gold/rag/knowledge_chunks", single_file=True)
-    return spark.read.parquet(f"{out}/silver/technology")
+    written = {name: spark.read.parquet(f"{out}/{name}") for name in ["silver/technology", "gold/dim_technology", "gold/dim_category"]}
+    written["silver/technology_names"] = written["silver/technology"].select("technology_name").distinct()
+    report = quality.table_reconcile(
+        written,
+        {"silver/technology": ["technology_id", "technology_name", "category_raw", "evidence_type", "source_id", "resolution_status"]},
+        equal_counts=[("silver/technology_names", "gold/dim_technology")],
+    )
+    files.table_overwrite(report, f"{out}/reconcile")
+    return written["silver/technology"]
 
 
 def curate_and_publish_cloud_mart(spark, root, url: str | None = None, properties: dict | None = None):

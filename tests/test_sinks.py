@@ -33,3 +33,15 @@ def test_request_snapshot_roundtrip(spark, odd_dir):
     back = request_detail_roundtrip(spark, facts, work_folder(spark, "snapshot-test"))
     cols = ["request_key", "request_timestamp", "status", "latency_ms", "retrieved_chunk_count", "citation_flag", "feedback_score", "model_name"]
     assert _rows(back, cols) == _rows(facts, cols)
+
+
+def test_table_reconcile_reports_every_check(spark):
+    from quarry.operators import quality
+
+    silver = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    gold = spark.createDataFrame([(1, "a")], "k int, v string")
+    empty = spark.createDataFrame([], "k int")
+    r = {x["check_name"]: (x["actual"], x["passed"]) for x in quality.table_reconcile(
+        {"silver": silver, "gold": gold, "empty": empty}, {"gold": ["k", "w"]}, {"gold": 1}, [("silver", "gold")]).collect()}
+    assert r == {"silver_rows": (2, True), "gold_rows": (1, True), "empty_rows": (0, False),
+                 "gold_columns": (1, False), "silver_equals_gold": (1, False)}
