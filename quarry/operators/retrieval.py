@@ -190,6 +190,35 @@ def text_embed(df: DataFrame, text_col: str, embedder: Callable | None = None, d
     return df.withColumn(out_col, unit(_embed(F.col(text_col))))
 
 
+SPARSE_BUCKETS = 1 << 20
+
+
+def hashed_components(df: DataFrame, key: str, text_col: str, buckets: int = SPARSE_BUCKETS) -> DataFrame:
+    """Non-zero entries ``(key, dim, v)`` of the signed feature-hashing embedding of a text, unit
+    length, without materialising the vector.
+
+    With about a million buckets two texts share a dimension essentially only when they share a
+    token, so joining on the dimension touches the same pairs as a term join does."""
+    t = df.select(key, F.explode(tokens(text_col)).alias("_t"))
+    t = t.select(
+        key,
+        F.pmod(F.xxhash64("_t"), F.lit(buckets)).cast("int").alias("dim"),
+        F.when(F.pmod(F.xxhash64(F.concat("_t", F.lit("#"))), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("_s"),
+    )
+    c = t.groupBy(key, "dim").agg(F.sum("_s").alias("v")).where(F.col("v") != 0)
+    norms = c.groupBy(key).agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("_norm"))
+    return c.join(norms, key).select(key, "dim", (F.col("v") / F.col("_norm")).alias("v"))
+
+
+def sparse_vector_topk(q_components: DataFrame, d_components: DataFrame, k: int = 5) -> DataFrame:
+    """Exact nearest chunks by cosine of sparse unit vectors (positive similarity only)."""
+    q = q_components.withColumnRenamed("v", "qv")
+    d = d_components.withColumnRenamed("v", "dv")
+    s = q.join(d, "dim").groupBy("question_id", "chunk_id").agg(F.sum(F.col("qv") * F.col("dv")).alias("score"))
+    s = s.where(F.col("score") > 1e-12)
+    return top_k(s, "score", k).select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
+
+
 def _components(df: DataFrame, key: str, vec: str) -> DataFrame:
     c = df.where(F.col(vec).isNotNull()).select(key, F.posexplode(vec).alias("dim", "v"))
     return c.where(F.col("v") != 0)

@@ -537,9 +537,15 @@ def text_embed(spark, root):
     return a.unionByName(b)
 
 
+def sparse_hits(spark, root, k: int = TOP_K) -> DataFrame:
+    """Exact cosine search with the default hashed embedding, joined on its sparse entries."""
+    q = retrieval.hashed_components(questions_valid(spark, root), "question_id", "question")
+    d = retrieval.hashed_components(chunk_index(spark, root), "chunk_id", "searchable")
+    return retrieval.sparse_vector_topk(q, d, k)
+
+
 def vector_topk(spark, root):
-    q, idx = embedded(spark, root)
-    return retrieval.vector_topk(q, idx, TOP_K)
+    return sparse_hits(spark, root)
 
 
 def approximate_vector_topk(spark, root):
@@ -548,10 +554,9 @@ def approximate_vector_topk(spark, root):
 
 
 def hybrid_topk(spark, root):
-    q, idx = embedded(spark, root)
     kw = keyword_hits(spark, root, 20)
-    vec = retrieval.vector_topk(q, idx, 20)
-    return retrieval.hybrid_topk(kw, vec, idx, TOP_K)
+    vec = sparse_hits(spark, root, 20)
+    return retrieval.hybrid_topk(kw, vec, chunk_index(spark, root), TOP_K)
 
 
 def prompt_assemble(spark, root):

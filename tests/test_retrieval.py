@@ -57,3 +57,38 @@ def test_guard_blocks_out_of_domain(spark):
     assert g[1]["guard_status"] is None and g[1]["grounded"]
     assert g[2]["guard_status"] == "BLOCKED_OUT_OF_DOMAIN" and g[2]["answer"] == "refused" and g[2]["retrieved_chunk_ids"] == ["C2"]
     assert g[2]["citation_chunk_ids"] == [] and g[2]["grounded_technology_ids"] == []
+
+
+def _signed_counts(text: str, buckets: int):
+    import xxhash
+
+    def h(s: str) -> int:
+        v = xxhash.xxh64(s.encode("utf-8"), seed=42).intdigest()
+        return v - (1 << 64) if v >= (1 << 63) else v
+
+    vec = {}
+    for t in re.findall(r"[^\W_]+", text.lower()):
+        b = h(t) % buckets
+        s = 1.0 if h(t + "#") % 2 == 0 else -1.0
+        vec[b] = vec.get(b, 0.0) + s
+    return {k: v for k, v in vec.items() if v != 0}
+
+
+def test_sparse_vector_search_matches_brute_force(spark):
+    import math
+
+    index = _chunks(spark)
+    qs = spark.createDataFrame([(1, "kestro search"), (2, "queue notes"), (3, "zzz")], "question_id long, question string")
+    qc = retrieval.hashed_components(qs, "question_id", "question")
+    dc = retrieval.hashed_components(index, "chunk_id", "searchable")
+    got = {(r["question_id"], r["chunk_id"]): r["score"] for r in retrieval.sparse_vector_topk(qc, dc, 5).collect()}
+    docs = {r["chunk_id"]: _signed_counts(r["searchable"], retrieval.SPARSE_BUCKETS) for r in index.collect()}
+    want = {}
+    for qid, q in [(1, "kestro search"), (2, "queue notes"), (3, "zzz")]:
+        qv = _signed_counts(q, retrieval.SPARSE_BUCKETS)
+        for d, dv in docs.items():
+            dot = sum(v * dv.get(k, 0.0) for k, v in qv.items())
+            n = math.sqrt(sum(v * v for v in qv.values())) * math.sqrt(sum(v * v for v in dv.values()))
+            if n and dot / n > 1e-12:
+                want[(qid, d)] = round(dot / n, 6)
+    assert got == want
