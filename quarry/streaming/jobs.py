@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import conversations as conv
-from quarry.operators import requests
+from quarry.operators import mart, requests
 from quarry.sources import files
 
 
@@ -99,30 +99,63 @@ def appended_requests(spark: SparkSession, out: str) -> DataFrame:
 # Snapshot refresh
 
 
+def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    zero = spark.createDataFrame(
+        [(-1, 0, 0, 0, None, 0)],
+        "batch_id long, ai_requests long, successful_requests long, citation_requests long, latency_sum decimal(38,2), latency_n long",
+    )
+    try:
+        done = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+    except Exception:
+        return zero
+    return done.unionByName(zero).orderBy(F.col("batch_id").desc()).limit(1)
+
+
 def snapshot_refresh_stream(spark: SparkSession, source: str, checkpoint: str, out: str, schema: T.StructType,
                             static_reports=None, files_per_batch: int = 1, timeout: float | None = None) -> None:
     """Refresh the report snapshots whenever request rows arrive.
 
-    The request KPIs are a streaming aggregation; each micro-batch that adds rows writes a
-    complete snapshot version named by its batch id and then publishes it."""
+    Each micro-batch that adds rows (1) stores its rows under its batch id, (2) adds its partial
+    KPI sums to the state of the previous batch, giving exact running KPIs at the cost of the
+    batch alone, and (3) writes a complete snapshot version named by its batch id (KPIs,
+    request detail and the static reports) and publishes it. A replayed batch id recomputes the
+    same state and rewrites the same version."""
     stream = _reader(spark, source, schema, files_per_batch)
-    kpis = stream.agg(
-        F.count(F.lit(1)).alias("ai_requests"),
-        F.count_if(F.col("status") == "success").alias("successful_requests"),
-        F.count_if(F.col("citation_flag")).alias("citation_requests"),
-        F.avg(F.col("latency_ms").cast("decimal(18,2)")).alias("avg_latency_ms"),
-    )
+    base = out.rstrip("/")
+    mirror, state = f"{base}/_requests", f"{base}/_kpi_state"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        row = batch.select(
-            F.col("ai_requests").cast("long"), F.col("successful_requests").cast("long"), F.col("citation_requests").cast("long"),
-            F.coalesce("avg_latency_ms", F.lit(0).cast("decimal(22,6)")).cast("decimal(22,6)").alias("avg_latency_ms"),
+        if batch.isEmpty():
+            return
+        batch.write.mode("overwrite").parquet(_batch_folder(mirror, batch_id))
+        part = spark.read.parquet(_batch_folder(mirror, batch_id)).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("status") == "success").alias("s"),
+            F.count_if(F.col("citation_flag")).alias("c"),
+            F.sum(F.col("latency_ms").cast("decimal(18,2)")).alias("ls"),
+            F.count("latency_ms").alias("ln"),
+        )
+        prev = _previous_state(spark, state, batch_id)
+        new = prev.crossJoin(part).select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            (F.col("ai_requests") + F.col("n")).alias("ai_requests"),
+            (F.col("successful_requests") + F.col("s")).alias("successful_requests"),
+            (F.col("citation_requests") + F.col("c")).alias("citation_requests"),
+            (F.coalesce("latency_sum", F.lit(0)) + F.coalesce("ls", F.lit(0))).cast("decimal(38,2)").alias("latency_sum"),
+            (F.col("latency_n") + F.col("ln")).alias("latency_n"),
+        )
+        new.write.mode("overwrite").parquet(_batch_folder(state, batch_id))
+        row = spark.read.parquet(_batch_folder(state, batch_id)).select(
+            "ai_requests", "successful_requests", "citation_requests",
+            F.coalesce(F.try_divide(F.col("latency_sum"), F.col("latency_n")).cast("decimal(22,6)"), F.lit(0).cast("decimal(22,6)")).alias("avg_latency_ms"),
         )
-        reports = {"kpis": row}
+        rows = spark.read.parquet(mirror).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        reports = {"kpis": row, "request_detail": mart.request_detail(rows)}
         if static_reports is not None:
             reports.update(static_reports(spark))
         files.publish_snapshots(spark, out, reports, version=f"{batch_id:012d}")
 
-    q = kpis.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     _run(q, timeout)
 
 
