@@ -111,6 +111,19 @@ def curate_silver(claims: DataFrame, aliases: DataFrame, default_source: str = D
     )
 
 
+def write_for_load_date(curated: DataFrame, path: str, load_date) -> None:
+    """Write one load date's curated rows into ``path/load_date=...``, replacing only that
+    date's partition (dynamic partition overwrite); other dates are untouched, so reruns are
+    idempotent."""
+    (
+        curated.withColumn("load_date", F.lit(load_date).cast("date"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_date")
+        .parquet(path)
+    )
+
+
 def technology_dimension(silver: DataFrame) -> DataFrame:
     """One row per technology name with its id, a non-null category and source when any."""
     return silver.groupBy("technology_id", "technology_name").agg(

@@ -191,7 +191,10 @@ def curate_by_load_date(spark, root, load_date=None):
     if load_date is None:
         load_date = claims.agg(F.max("_d")).first()[0]
     day = claims.where(F.col("_d") == F.lit(load_date).cast("date")).drop("_d")
-    return curate.curate_silver(day, t.term_aliases, DEFAULT_SOURCE)
+    curated = curate.curate_silver(day, t.term_aliases, DEFAULT_SOURCE)
+    out = f"{work_folder(spark, 'curation-by-date')}/silver_technology"
+    curate.write_for_load_date(curated, out, load_date)
+    return spark.read.parquet(out).where(F.col("load_date") == F.lit(load_date).cast("date")).drop("load_date")
 
 
 def partition_profile(spark, root, partitions: int = 8):

@@ -45,3 +45,16 @@ def test_table_reconcile_reports_every_check(spark):
         {"silver": silver, "gold": gold, "empty": empty}, {"gold": ["k", "w"]}, {"gold": 1}, [("silver", "gold")]).collect()}
     assert r == {"silver_rows": (2, True), "gold_rows": (1, True), "empty_rows": (0, False),
                  "gold_columns": (1, False), "silver_equals_gold": (1, False)}
+
+
+def test_load_date_rewrite_replaces_only_that_date(spark):
+    from quarry.operators import curate
+
+    out = f"{work_folder(spark, 'by-date-test')}/silver"
+    a = spark.createDataFrame([("T0001", "x")], "technology_id string, technology_name string")
+    b = spark.createDataFrame([("T0001", "y"), ("T0002", "z")], "technology_id string, technology_name string")
+    curate.write_for_load_date(a, out, "2026-05-01")
+    curate.write_for_load_date(b, out, "2026-05-02")
+    curate.write_for_load_date(b, out, "2026-05-02")
+    rows = sorted((str(r["load_date"]), r["technology_name"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("2026-05-01", "x"), ("2026-05-02", "y"), ("2026-05-02", "z")]
