@@ -521,3 +521,8 @@ SELECT DISTINCT technology_raw, trim(regexp_replace(lower(technology_raw), '[^0-
 FROM (SELECT regexp_replace(technology_raw, '^[ws]+|[ws]+$', '', 'g') AS technology_raw FROM tech_claims)
 WHERE technology_raw <> ''
 """.replace("[ws]", _WS)
+
+TECHNOLOGY_DIMENSION_SQL = r"""
+SELECT technology_id, technology_name, min(category_raw) AS category_name, min(source_id) AS source_id
+FROM (""" + CURATE_TECHNOLOGY_SILVER_SQL + r""") GROUP BY technology_id, technology_name
+"""

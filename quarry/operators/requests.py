@@ -228,3 +228,13 @@ j AS (SELECT ids.*, c.technology_key FROM ids LEFT JOIN tech_catalog c USING (te
 bad AS (SELECT DISTINCT request_id FROM j WHERE technology_key IS NULL)
 SELECT request_id, technology_id, technology_key FROM j WHERE request_id NOT IN (SELECT request_id FROM bad)
 """.replace("[ws]", _WS)
+
+REQUEST_SURROGATE_KEYS_SQL_TEMPLATE = r"""
+WITH l AS ({logged}),
+fresh AS (SELECT interaction_id AS request_id, received_at AS request_timestamp FROM l
+          WHERE interaction_id NOT IN (SELECT request_id FROM request_facts))
+SELECT request_id,
+       (SELECT coalesce(max(request_key), 0) FROM request_facts) + row_number() OVER (ORDER BY request_timestamp, request_id) AS request_key,
+       request_timestamp, TIMESTAMPTZ '2026-06-01 00:00:00+00' AS loaded_at
+FROM fresh
+"""

@@ -10,6 +10,7 @@ from quarry.operators import conversations, curate, grounding, linking, mart, qu
 ORACLES: dict[str, str] = {
     "clean_claims": curate.CLEAN_CLAIMS_SQL,
     "curate_technology_silver": curate.CURATE_TECHNOLOGY_SILVER_SQL,
+    "technology_dimension": curate.TECHNOLOGY_DIMENSION_SQL,
     "category_claim_summary": curate.CATEGORY_CLAIM_SUMMARY_SQL,
     "category_dimension": curate.CATEGORY_DIMENSION_SQL,
     "category_summary": curate.CATEGORY_SUMMARY_SQL,
@@ -40,4 +41,5 @@ ORACLES: dict[str, str] = {
         "{logged}", conversations.LOGGED_EXCHANGES_SQL
     ).replace("{feedback}", conversations.FEEDBACK_VALIDATE_SQL),
     "request_bridge_build": requests.REQUEST_BRIDGE_BUILD_SQL_TEMPLATE.replace("{logged}", conversations.LOGGED_EXCHANGES_SQL),
+    "request_surrogate_keys": requests.REQUEST_SURROGATE_KEYS_SQL_TEMPLATE.replace("{logged}", conversations.LOGGED_EXCHANGES_SQL),
 }
