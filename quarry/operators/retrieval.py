@@ -238,7 +238,7 @@ def vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "em
 
 
 def approximate_vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "embedding",
-                            bucket_length: float = 0.5, tables: int = 8, max_distance: float = 1.2, seed: int = 7,
+                            bucket_length: float = 1.0, tables: int = 8, max_distance: float = 1.414, seed: int = 7,
                             dim: int = DEFAULT_DIM) -> DataFrame:
     """Approximate nearest chunks with random-projection LSH on unit vectors of size ``dim``.
 

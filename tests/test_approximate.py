@@ -19,4 +19,4 @@ def test_lsh_recall_against_exact(spark, data_dir):
     total = sum(len(v) for v in exact.values())
     recall = found / total
     print(f"recall@5 = {recall:.3f}")
-    assert recall >= 0.5
+    assert recall >= 0.9
