@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
@@ -29,8 +29,9 @@ HASHES = 64
 BAND_VALUES = 4
 
 _FACTORS = (arrays.mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
-#: Documents of a bucket that all others are compared with, in the first round; 16 times as many in each further one.
-FIRST_CENTRES = 1
+#: Four bits of every signature value are kept for a quick look at a pair. A pair of similarity 0.75
+#: differs in 64 of the 512 bits on average with a deviation of 11; at most so many may differ.
+BITS_APART = 120
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -49,8 +50,8 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORD
     return found
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """Band keys of a non-empty set: hashes of ``BAND_VALUES`` signature values each."""
+def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys of a non-empty set, hashes of ``BAND_VALUES`` signature values each, and its 512 bits."""
     low = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
     high = np.zeros(HASHES, np.uint32)
     codes = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -58,27 +59,29 @@ def signature(shingles: np.ndarray) -> np.ndarray:
         hashed = _FACTORS * codes[at : at + 512]
         np.minimum(low, hashed.min(axis=1), out=low)
         np.maximum(high, hashed.max(axis=1), out=high)
-    values = np.concatenate([low, high]).astype(np.uint64).reshape(-1, BAND_VALUES)
-    keys = np.arange(len(values), dtype=np.uint64)
+    values = np.concatenate([low, high]).astype(np.uint64)
+    bands = values.reshape(-1, BAND_VALUES)
+    keys = np.arange(len(bands), dtype=np.uint64)
     for i in range(BAND_VALUES):
-        keys = arrays.mix(keys * np.uint64(31) + values[:, i])
-    return keys
+        keys = arrays.mix(keys * np.uint64(31) + bands[:, i])
+    nibbles = (arrays.mix(values) & np.uint64(15)).reshape(-1, 16)
+    return keys, (nibbles << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, a hash of its whole set and its band keys."""
+    """Per document: ``doc_id``, ``n_shingles``, a hash of its whole set, its band keys and bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             sets = shingle_sets(*arrays.texts(batch.column("text")))
             whole = np.array([arrays.mix(s).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
-            bands = [arrays.signed(signature(s)) if len(s) else None for s in sets]
+            signs = [tuple(map(arrays.signed, signature(s))) if len(s) else (None, None) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(arrays.signed(whole)), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "whole", "bands"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(arrays.signed(whole)), *(pa.array([s[i] for s in signs], pa.list_(pa.int64())) for i in (0, 1))],
+                names=["doc_id", "n_shingles", "whole", "bands", "bits"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, whole long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, whole long, bands array<long>, bits array<long>")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -90,19 +93,17 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, "node long, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _similar(shared: Column, sizes: Column) -> Column:
+    """Whether sets of together ``sizes`` shingles that share so many are linked."""
+    return 100 * shared >= SIMILAR_PERCENT * (sizes - shared)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of ``a`` and ``b`` with ``shared``, the size of both full sets' intersection, and ``linked``."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
-    smaller = F.least(F.size("sa"), F.size("sb"))
-    larger = F.greatest(F.size("sa"), F.size("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(one, "a").join(other, "b")
-        .where((100 * smaller >= SIMILAR_PERCENT * larger))
-        .where(100 * both >= SIMILAR_PERCENT * (F.size("sa") + F.size("sb") - both))
-        .select("a", "b")
-    )
+    counted = pairs.join(one, "a").join(other, "b").withColumn("shared", F.size(F.array_intersect("sa", "sb")))
+    return counted.withColumn("linked", _similar(F.col("shared"), F.size("sa") + F.size("sb"))).drop("sa", "sb")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -112,10 +113,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component is kept. Texts without words are linked with nothing. Rows that share a
     ``doc_id`` are one document; rows with a null ``doc_id`` keep a null component and are kept.
 
-    Each band bucket that holds several components compares a few of its documents, its centres,
-    with all documents of other components. The centres then leave the bucket, and so do
-    buckets that have become one component. A bucket thus costs a few comparisons for each of its
-    documents, and no link between components is lost."""
+    Every document is first compared with one centre of each band bucket that it is in: the document
+    that shares the most buckets with others. Most of a group is linked to its centre and needs no
+    more. For the others, the shingles that both documents share with the centre bound how many they can share
+    with each other, and only pairs that can still be linked, and differ in few bits, are compared in full."""
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
     sketches(docs).write.parquet(f"{folder}/sketches")
@@ -124,37 +125,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Documents with equal sets are one node, named by the smallest doc_id.
     equal = sketched.where("n_shingles > 0 and doc_id is not null").groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("node"))
     nodes = sketched.join(equal, ["whole", "n_shingles"]).where("doc_id = node")
-    buckets = nodes.select(F.explode("bands").alias("key"), "node", F.col("node").alias("component"))
-
-    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    buckets = buckets.join(shared.select("key"), "key")
-    buckets.write.parquet(f"{folder}/buckets")
+    buckets = nodes.select(F.explode("bands").alias("key"), "node")
+    shared = buckets.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n")).where("low < high")
+    buckets.join(shared.select("key", "n"), "key").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
-    candidates = buckets.select(F.col("node").alias("doc_id")).distinct()
-    _sets(docs.join(candidates, "doc_id", "left_semi")).write.parquet(f"{folder}/sets")
+
+    degrees = buckets.groupBy("node").agg(F.sum("n").alias("degree"))
+    _sets(docs.join(degrees.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    found, width = None, FIRST_CENTRES
-    while True:
-        mixed = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-        buckets = freeze(buckets.join(mixed, "key"))
-        if buckets.isEmpty():
-            break
-        # Documents without a link so far come first; each would else take a round of its own.
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.col("component") != F.col("node"), "node"))
-        centres = buckets.withColumn("rank", rank).where(F.col("rank") <= width).select("key", F.col("node").alias("centre"), F.col("component").alias("of"))
-        pairs = buckets.join(centres, "key").where("component <> of").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        links = _confirmed(pairs, sets)
-        found = freeze(components(links if found is None else links.union(found.select("node", "component"))))
-        rest = buckets.join(centres.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti").select("key", "node")
-        named = found.withColumnRenamed("component", "named")
-        buckets = rest.join(named, "node", "left").select("key", "node", F.coalesce("named", "node").alias("component"))
-        width *= 16
-
-    result = sketched.join(equal, ["whole", "n_shingles"], "left").withColumn("node", F.coalesce("node", "doc_id"))
-    if found is not None:
-        result = result.join(found, "node", "left")
-    else:
-        result = result.withColumn("component", F.col("node"))
+    ranked = buckets.join(degrees, "node")
+    centres = ranked.groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("most")).select("key", (-F.col("most.col2")).alias("b"))
+    pairs = buckets.select("key", F.col("node").alias("a")).join(centres, "key").where("a <> b").select("a", "b").distinct()
+    _compared(pairs, sets).write.parquet(f"{folder}/centred")
+    centred = spark.read.parquet(f"{folder}/centred")
+    links = centred.where("linked").select("a", "b")
+    found = freeze(components(links))
+
+    component = found.select(F.col("node").alias("a"), "component")
+    marks = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("size"), "bits")
+    cells = centred.join(marks, "a").join(component, "a", "left").select("b", "linked", F.struct("a", "size", "bits", "shared", F.coalesce("component", "a").alias("component")).alias("x"))
+    alone = cells.where("not linked").select("b", "x")
+    others = cells.select("b", F.col("linked").alias("near"), F.col("x").alias("y"))
+    at_most = F.least("x.shared", "y.shared") + F.least(F.col("x.size") - F.col("x.shared"), F.col("y.size") - F.col("y.shared"))
+    apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(2 * HASHES // 16))
+    possible = (F.col("near") | (F.col("x.a") < F.col("y.a"))) & (F.col("x.component") != F.col("y.component")) & _similar(at_most, F.col("x.size") + F.col("y.size")) & (apart <= BITS_APART)
+    rest = alone.join(others, (alone.b == others.b) & possible).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    further = _compared(rest, sets).where("linked").select("a", "b")
+    found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
+
+    result = sketched.join(equal, ["whole", "n_shingles"], "left").withColumn("node", F.coalesce("node", "doc_id")).join(found, "node", "left")
     component = F.coalesce("component", "node")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
