@@ -99,11 +99,17 @@ def _similar(shared: Column, sizes: Column) -> Column:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of ``a`` and ``b`` with ``shared``, the size of both full sets' intersection, and ``linked``."""
+    """``pairs`` of ``a`` and ``b``, their full sets compared.
+
+    Adds ``shared``, the size of the intersection, ``delta``, the shingles that only one of them has,
+    ``centre_size``, the size of the set of ``b``, and ``linked``."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     counted = pairs.join(one, "a").join(other, "b").withColumn("shared", F.size(F.array_intersect("sa", "sb")))
-    return counted.withColumn("linked", _similar(F.col("shared"), F.size("sa") + F.size("sb"))).drop("sa", "sb")
+    return counted.select(
+        "a", "b", "shared", F.concat(F.array_except("sa", "sb"), F.array_except("sb", "sa")).alias("delta"),
+        F.size("sb").alias("centre_size"), _similar(F.col("shared"), F.size("sa") + F.size("sb")).alias("linked"),
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -115,8 +121,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Every document is first compared with one centre of each band bucket that it is in: the document
     that shares the most buckets with others. Most of a group is linked to its centre and needs no
-    more. For the others, the shingles that both documents share with the centre bound how many they can share
-    with each other, and only pairs that can still be linked, and differ in few bits, are compared in full."""
+    more. Each other one is held against all documents of its centre's buckets: what sets them apart from
+    the centre tells exactly what two documents share with each other, so only real links leave that join."""
     spark = docs.sparkSession
     folder = work_folder(spark, "near-duplicates")
     sketches(docs).write.parquet(f"{folder}/sketches")
@@ -144,14 +150,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     component = found.select(F.col("node").alias("a"), "component")
     marks = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("size"), "bits")
-    cells = centred.join(marks, "a").join(component, "a", "left").select("b", "linked", F.struct("a", "size", "bits", "shared", F.coalesce("component", "a").alias("component")).alias("x"))
-    alone = cells.where("not linked").select("b", "x")
+    kept = ("a", "size", "bits", "shared", "delta", F.coalesce("component", "a").alias("component"))
+    cells = centred.join(marks, "a").join(component, "a", "left").select("b", "centre_size", "linked", F.struct(*kept).alias("x"))
+    alone = cells.where("not linked").select("b", "centre_size", "x")
     others = cells.select("b", F.col("linked").alias("near"), F.col("x").alias("y"))
+    sizes = F.col("x.size") + F.col("y.size")
     at_most = F.least("x.shared", "y.shared") + F.least(F.col("x.size") - F.col("x.shared"), F.col("y.size") - F.col("y.shared"))
     apart = sum(F.bit_count(F.col("x.bits")[i].bitwiseXOR(F.col("y.bits")[i])) for i in range(2 * HASHES // 16))
-    possible = (F.col("near") | (F.col("x.a") < F.col("y.a"))) & (F.col("x.component") != F.col("y.component")) & _similar(at_most, F.col("x.size") + F.col("y.size")) & (apart <= BITS_APART)
-    rest = alone.join(others, (alone.b == others.b) & possible).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
-    further = _compared(rest, sets).where("linked").select("a", "b")
+    exact = F.col("x.shared") + F.col("y.shared") - F.col("centre_size") + F.size(F.array_intersect("x.delta", "y.delta"))
+    # The cheap bounds come first and spare most pairs the exact count.
+    linked = (F.col("near") | (F.col("x.a") < F.col("y.a"))) & (F.col("x.component") != F.col("y.component")) & _similar(at_most, sizes) & (apart <= BITS_APART) & _similar(exact, sizes)
+    further = alone.join(others, (alone.b == others.b) & linked).select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
     found = components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
 
     result = sketched.join(equal, ["whole", "n_shingles"], "left").withColumn("node", F.coalesce("node", "doc_id")).join(found, "node", "left")
