@@ -108,7 +108,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             data, offsets = arrays.texts(batch.column("text"))
-            gone = repeats.covered(batch.column("spans"), offsets)
+            gone = repeats.covered(batch.column(repeats.SPANS), offsets)
             if whole_characters and len(data):
                 character = np.cumsum((data & 0xC0) != 0x80)
                 gone &= np.bincount(character, ~gone)[character] == 0
@@ -122,4 +122,4 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), kept, *map(pa.array, counts)], names=[*carried, *added])
 
     fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in carried)
-    return spans.select(*carried, "spans").mapInArrow(cut, fields + "kept binary, n_bytes long, n_removed long, n_spans long")
+    return spans.select(*dict.fromkeys([*carried, "text"]), repeats.SPANS).mapInArrow(cut, fields + "kept binary, n_bytes long, n_removed long, n_spans long")

@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
             data, offsets = arrays.texts(batch.column("text"))
             starts, ends, doc = arrays.tokens(data, offsets)
             bounds = np.searchsorted(doc, np.arange(len(offsets)))
-            left = ~repeats.covered(batch.column("spans"), bounds)
+            left = ~repeats.covered(batch.column(repeats.SPANS), bounds)
             # Copy each kept word with one more byte, which becomes the space behind it.
             sizes = (ends - starts + 1) * left
             to = np.cumsum(sizes)
@@ -83,4 +83,4 @@ def remove_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carried), pa.array(joined, pa.binary()).cast(pa.string()), *map(pa.array, counts)], names=[*carried, *added])
 
     fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in carried)
-    return spans.select(*carried, "spans").mapInArrow(cut, fields + "kept string, n_words long, n_removed long")
+    return spans.select(*dict.fromkeys([*carried, "text"]), repeats.SPANS).mapInArrow(cut, fields + "kept string, n_words long, n_removed long")

@@ -25,7 +25,9 @@ from quarry.session import work_folder
 GROUP_WINDOWS = 1 << 20
 
 _POSITION = np.uint64((1 << 28) - 1)
-DOC = ["doc_id", "copy"]
+#: A document is known by its id and a checksum of its text, so rows that share an id keep their own spans.
+DOC = ["doc_id", "_checksum"]
+SPANS = "_repeats"
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def _runs(docs: DataFrame, symbols: Symbols) -> DataFrame:
                 names=["key", "content", *DOC, "first", "windows"],
             )
 
-    return docs.mapInArrow(find, "key long, content long, doc_id long, copy long, first long, windows long")
+    return docs.mapInArrow(find, "key long, content long, doc_id long, _checksum long, first long, windows long")
 
 
 def _segments(docs: DataFrame, wanted: DataFrame, symbols: Symbols) -> DataFrame:
@@ -98,7 +100,7 @@ def _segments(docs: DataFrame, wanted: DataFrame, symbols: Symbols) -> DataFrame
                 names=["key", "share", *DOC, "first", "symbols"],
             )
 
-    return docs.join(wanted, DOC).mapInArrow(cut, "key long, share long, doc_id long, copy long, first long, symbols binary")
+    return docs.join(wanted, DOC).mapInArrow(cut, "key long, share long, doc_id long, _checksum long, first long, symbols binary")
 
 
 def _matched(segments: DataFrame, matcher: Callable[[np.ndarray, np.ndarray], np.ndarray], symbols: Symbols) -> DataFrame:
@@ -137,12 +139,12 @@ def _matched(segments: DataFrame, matcher: Callable[[np.ndarray, np.ndarray], np
         if held:
             yield spans(held)
 
-    grouped = segments.repartition("key", "share").sortWithinPartitions("key", "share", "doc_id", "copy", "first")
-    return grouped.mapInArrow(match, "doc_id long, copy long, start long, end long")
+    grouped = segments.repartition("key", "share").sortWithinPartitions("key", "share", *DOC, "first")
+    return grouped.mapInArrow(match, "doc_id long, _checksum long, start long, end long")
 
 
 def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Callable[[np.ndarray, np.ndarray], np.ndarray], keep_first: bool) -> DataFrame:
-    """``docs`` with ``spans``: where its windows repeat, as unordered (start, end) in symbols.
+    """``docs`` with a column ``SPANS``: where its windows repeat, as unordered (start, end) in symbols.
 
     Every occurrence counts, in other documents and in the same one; with ``keep_first`` all but
     the first by ``doc_id`` and place. ``matcher`` takes segments and their bounds and tells
@@ -150,13 +152,13 @@ def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Callable[[np.ndarra
     ``doc_id`` serve as places where a string occurs but get no spans themselves."""
     spark = docs.sparkSession
     folder = work_folder(spark, "repeats")
-    docs = docs.withColumn("copy", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)))
+    docs = docs.withColumn("_checksum", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)))
     runs = _runs(docs.select(*DOC, "text"), symbols)
     shared = runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     runs.join(shared, "key").write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
 
-    place = F.struct("doc_id", "copy", "first")
+    place = F.struct(*DOC, "first")
     contents = runs.groupBy("key", "content").agg(F.count("*").alias("n"), F.min(place).alias("place"), F.min("windows").alias("windows"))
     contents.write.parquet(f"{folder}/contents")
     contents = spark.read.parquet(f"{folder}/contents")
@@ -170,8 +172,8 @@ def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Callable[[np.ndarra
     wanted = contents.join(mixed, "key").select("place.*", "key", "windows", "shares").groupBy(*DOC).agg(F.collect_list(F.struct("key", "first", "windows", "shares")).alias("runs"))
     matched = _matched(_segments(docs.select(*DOC, "text"), wanted, symbols), matcher, symbols)
 
-    spans = whole.union(matched).groupBy(*DOC).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, DOC, "left").drop("copy")
+    spans = whole.union(matched).groupBy(*DOC).agg(F.collect_set(F.struct("start", "end")).alias(SPANS))
+    return docs.join(spans, DOC, "left").drop("_checksum")
 
 
 def covered(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
