@@ -111,17 +111,13 @@ def curate_silver(claims: DataFrame, aliases: DataFrame, default_source: str = D
     )
 
 
-def write_for_load_date(curated: DataFrame, path: str, load_date) -> None:
-    """Write one load date's curated rows into ``path/load_date=...``, replacing only that
-    date's partition (dynamic partition overwrite); other dates are untouched, so reruns are
-    idempotent."""
-    (
-        curated.withColumn("load_date", F.lit(load_date).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_date")
-        .parquet(path)
-    )
+def write_for_load_date(curated: DataFrame, path: str, load_date) -> str:
+    """Write one load date's curated rows to ``path/load_date=...`` and return that folder.
+
+    Only that date's folder is replaced, also by an empty result, so reruns are idempotent."""
+    folder = f"{path.rstrip('/')}/load_date={load_date}"
+    curated.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def technology_dimension(silver: DataFrame) -> DataFrame:

@@ -185,7 +185,7 @@ def term_dictionary(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def flow_text(c) -> Column:
     """A flow with line-break markup and line breaks as spaces, white space collapsed, trimmed."""
-    no_br = F.regexp_replace(c, BR_RE, " ")
+    no_br = F.regexp_replace(F.coalesce(c, F.lit("")), BR_RE, " ")
     return squish(F.regexp_replace(no_br, "[\r\n]", " "))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.ids import with_dense_rank
 from quarry.functions.text import empty_str_array, let, trim_ws
 
 TOKEN_RE = r"[\p{L}\p{N}]+"
@@ -107,10 +108,11 @@ def term_postings(index: DataFrame) -> DataFrame:
     return p.select("term", "chunk_id", (idf * F.col("f") * (K1 + 1) / norm).alias("weight"))
 
 
-def top_k(hits: DataFrame, score_col: str, k: int, key: str = "question_id") -> DataFrame:
-    """Best ``k`` rows per question by score rounded to 6 decimals, then chunk id."""
+def top_k(hits: DataFrame, score_col: str, k: int | None, key: str = "question_id") -> DataFrame:
+    """Best ``k`` rows per question, or all ranked, by score rounded to 6 decimals, then chunk id."""
     w = Window.partitionBy(key).orderBy(F.round(score_col, 6).desc(), F.col("chunk_id").asc())
-    return hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked if k is None else ranked.where(F.col("rank") <= k)
 
 
 def keyword_scores(questions: DataFrame, postings: DataFrame) -> DataFrame:
@@ -119,7 +121,7 @@ def keyword_scores(questions: DataFrame, postings: DataFrame) -> DataFrame:
     return s.where(F.col("score") > 0)
 
 
-def keyword_topk(questions: DataFrame, postings: DataFrame, k: int = 5) -> DataFrame:
+def keyword_topk(questions: DataFrame, postings: DataFrame, k: int | None = 5) -> DataFrame:
     """The ``k`` best BM25 chunks per question; questions without hits have no rows."""
     hits = top_k(keyword_scores(questions, postings), "score", k)
     return hits.select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
@@ -210,12 +212,31 @@ def hashed_components(df: DataFrame, key: str, text_col: str, buckets: int = SPA
     return c.join(norms, key).select(key, "dim", (F.col("v") / F.col("_norm")).alias("v"))
 
 
-def sparse_vector_topk(q_components: DataFrame, d_components: DataFrame, k: int = 5) -> DataFrame:
-    """Exact nearest chunks by cosine of sparse unit vectors (positive similarity only)."""
+def _unrelated(questions: DataFrame, scores: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
+    """Score 0 for the first ``k`` chunks that share no component with a question.
+
+    Only questions with fewer than ``k`` positive scores need them. Chunks are numbered, so the
+    ones without a score are the gaps in a question's short list of numbers."""
+    numbered = with_dense_rank(chunks, [F.col("chunk_id").asc()], "_at")
+    total = numbered.agg(F.count("*").alias("_total"))
+    seen = scores.join(numbered, "chunk_id").groupBy("question_id").agg(F.count_if(F.col("score") > 1e-12).alias("_good"), F.collect_list("_at").alias("_seen"))
+    short = questions.join(seen, "question_id", "left").where(F.coalesce("_good", F.lit(0)) < k).join(total)
+    known = F.coalesce("_seen", F.array().cast("array<long>"))
+    upto = F.least(F.col("_total"), F.size(known) + k).cast("long")
+    gaps = F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), upto), known), 1, k)
+    return short.where("_total > 0").select("question_id", F.explode(gaps).alias("_at")).join(numbered, "_at").select("question_id", "chunk_id", F.lit(0.0).alias("score"))
+
+
+def sparse_vector_topk(q_components: DataFrame, d_components: DataFrame, k: int | None = 5) -> DataFrame:
+    """Exact nearest chunks by cosine of sparse unit vectors.
+
+    Each question with a vector gets ``k`` chunks if there are as many. Without ``k`` every pair that
+    shares a component is ranked."""
     q = q_components.withColumnRenamed("v", "qv")
     d = d_components.withColumnRenamed("v", "dv")
     s = q.join(d, "dim").groupBy("question_id", "chunk_id").agg(F.sum(F.col("qv") * F.col("dv")).alias("score"))
-    s = s.where(F.col("score") > 1e-12)
+    if k is not None:
+        s = s.unionByName(_unrelated(q_components.select("question_id").distinct(), s, d_components.select("chunk_id").distinct(), k))
     return top_k(s, "score", k).select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
 
 
@@ -232,13 +253,13 @@ def vector_scores(q_vecs: DataFrame, d_vecs: DataFrame, vec: str = "embedding")
 
 
 def vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "embedding") -> DataFrame:
-    """Exact nearest chunks by cosine (positive similarity only)."""
-    s = vector_scores(q_vecs, d_vecs, vec).where(F.col("score") > 0)
+    """Exact nearest chunks by cosine among those that share a non-zero dimension."""
+    s = vector_scores(q_vecs, d_vecs, vec)
     return top_k(s, "score", k).select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
 
 
 def approximate_vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "embedding",
-                            bucket_length: float = 1.0, tables: int = 8, max_distance: float = 1.414, seed: int = 7,
+                            bucket_length: float = 1.0, tables: int = 8, max_distance: float = 2.0, seed: int = 7,
                             dim: int = DEFAULT_DIM) -> DataFrame:
     """Approximate nearest chunks with random-projection LSH on unit vectors of size ``dim``.
 

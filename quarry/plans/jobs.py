@@ -184,17 +184,18 @@ def layer_coverage(spark, root):
     return mart.layer_coverage(explorer(spark, root))
 
 
-def curate_by_load_date(spark, root, load_date=None):
-    """Silver technology for one bronze load date (default: the latest date present)."""
-    t = _t(spark, root)
-    claims = t.tech_claims.withColumn("_d", parse_load_date("landed_path"))
+def curate_by_load_date(spark, root, load_date=None, out: str | None = None):
+    """Silver technology for one bronze load date (default: the latest date present).
+
+    ``out`` holds one folder per date; only that date's folder is replaced. Without it the
+    result goes to a new work folder."""
+    claims = _t(spark, root).tech_claims
     if load_date is None:
-        load_date = claims.agg(F.max("_d")).first()[0]
-    day = claims.where(F.col("_d") == F.lit(load_date).cast("date")).drop("_d")
-    curated = curate.curate_silver(day, t.term_aliases, DEFAULT_SOURCE)
-    out = f"{work_folder(spark, 'curation-by-date')}/silver_technology"
-    curate.write_for_load_date(curated, out, load_date)
-    return spark.read.parquet(out).where(F.col("load_date") == F.lit(load_date).cast("date")).drop("load_date")
+        load_date = claims.agg(F.max(parse_load_date("landed_path"))).first()[0]
+    day = claims.where(F.col("landed_path").contains(f"/{str(load_date).replace('-', '/')}/"))
+    curated = curate.curate_silver(day, _t(spark, root).term_aliases, DEFAULT_SOURCE)
+    folder = curate.write_for_load_date(curated, out or f"{work_folder(spark, 'curation-by-date')}/silver_technology", load_date)
+    return spark.read.parquet(folder)
 
 
 def partition_profile(spark, root, partitions: int = 8):
@@ -466,7 +467,7 @@ def verify_mart_tables(spark, root):
 def refresh_report_snapshots(spark, root):
     from quarry.plans.snapshots import refresh_snapshots
 
-    return refresh_snapshots(spark, root, work_folder(spark, "snapshots"))
+    return refresh_snapshots(spark, root, work_folder(spark, "snapshots"), validated_relation_edges(spark, root))
 
 
 def request_snapshot_roundtrip(spark, root):
@@ -519,7 +520,7 @@ def questions_valid(spark, root) -> DataFrame:
     return grounding.valid_questions(grounding.question_validate(_t(spark, root).questions))
 
 
-def keyword_hits(spark, root, k: int = TOP_K) -> DataFrame:
+def keyword_hits(spark, root, k: int | None = TOP_K) -> DataFrame:
     return retrieval.keyword_topk(questions_valid(spark, root), retrieval.term_postings(chunk_index(spark, root)), k)
 
 
@@ -540,7 +541,7 @@ def text_embed(spark, root):
     return a.unionByName(b)
 
 
-def sparse_hits(spark, root, k: int = TOP_K) -> DataFrame:
+def sparse_hits(spark, root, k: int | None = TOP_K) -> DataFrame:
     """Exact cosine search with the default hashed embedding, joined on its sparse entries."""
     q = retrieval.hashed_components(questions_valid(spark, root), "question_id", "question")
     d = retrieval.hashed_components(chunk_index(spark, root), "chunk_id", "searchable")
@@ -557,8 +558,8 @@ def approximate_vector_topk(spark, root):
 
 
 def hybrid_topk(spark, root):
-    kw = keyword_hits(spark, root, 20)
-    vec = sparse_hits(spark, root, 20)
+    kw = keyword_hits(spark, root, None)
+    vec = sparse_hits(spark, root, None)
     return retrieval.hybrid_topk(kw, vec, chunk_index(spark, root), TOP_K)
 
 

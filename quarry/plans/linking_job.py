@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import linking
 from quarry.sources import files
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, table_exists
 
 
 # Gate checks that stop a load. Fragments without a source keep an empty source id by design,
@@ -23,10 +23,9 @@ class QualityGateError(RuntimeError):
 
 
 def fact_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if table_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], "source_technology_id string, target_technology_id string, relation_type string, evidence_type string, source_id string")
+    return spark.createDataFrame([], "source_technology_id string, target_technology_id string, relation_type string, evidence_type string, source_id string")
 
 
 def run_linking(spark: SparkSession, root: str, out: str, fact_path: str | None = None) -> DataFrame:
@@ -38,7 +37,7 @@ def run_linking(spark: SparkSession, root: str, out: str, fact_path: str | None
     files.table_overwrite(aliases, f"{out}/technology_alias_normalized")
     aliases = spark.read.parquet(f"{out}/technology_alias_normalized")
     terms = linking.term_dictionary(t.tech_catalog, aliases)
-    frags = t.flow_cells.where(F.col("flow_fragment_raw").isNotNull())
+    frags = t.flow_cells
     stages = linking.flow_stages(frags).persist()
     mentions = linking.stage_mentions(stages, terms)
     edges = linking.flow_edges(mentions)

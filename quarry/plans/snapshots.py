@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import curate, linking, mart
+from quarry.operators import curate, mart
 from quarry.sources import files
 from quarry.sources.tables import Tables
 
@@ -16,11 +16,9 @@ DETAIL_TYPES = {
 
 
 def snapshot_reports(spark: SparkSession, requests: DataFrame, bridge: DataFrame, catalog: DataFrame, rules: DataFrame,
-                     edges: DataFrame | None = None) -> dict[str, DataFrame]:
+                     edges: DataFrame) -> dict[str, DataFrame]:
     """The four report views in their stated orders."""
     layers, _ = curate.technology_layers(catalog, rules)
-    if edges is None:
-        edges = spark.createDataFrame([], ", ".join(f"{c} string" for c in linking.EDGE_COLUMNS))
     return {
         "request_detail": mart.request_detail(requests),
         "executive_summary": mart.executive_summary(catalog, edges, layers, requests),
@@ -34,9 +32,9 @@ def read_request_detail(spark: SparkSession, path: str) -> DataFrame:
     return files.typed_snapshot(raw, DETAIL_TYPES)
 
 
-def refresh_snapshots(spark: SparkSession, root: str, out: str) -> DataFrame:
+def refresh_snapshots(spark: SparkSession, root: str, out: str, edges: DataFrame) -> DataFrame:
     t = Tables(spark, root)
-    reports = snapshot_reports(spark, t.request_facts, t.request_tech_links, t.tech_catalog, t.layer_rules)
+    reports = snapshot_reports(spark, t.request_facts, t.request_tech_links, t.tech_catalog, t.layer_rules, edges)
     files.publish_snapshots(spark, out, reports)
     folder = files.current_snapshot(spark, out)
     return read_request_detail(spark, f"{folder}/request_detail").orderBy("request_key")

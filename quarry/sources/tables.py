@@ -15,6 +15,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``, in any file system that Spark reads.
+
+    Jobs that add to a table ask this first, so that a table which cannot be read fails the
+    job instead of counting as empty."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).tech_claims``."""
 

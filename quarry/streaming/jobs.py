@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from quarry.operators import conversations as conv
 from quarry.operators import mart, requests
 from quarry.sources import files
+from quarry.sources.tables import table_exists
 
 
 def _reader(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int):
@@ -77,11 +78,9 @@ def request_log_stream(spark: SparkSession, source: str, checkpoint: str, out: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.dropDuplicates(["request_id"])
-        try:
+        if table_exists(spark, out):
             done = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("request_id")
             b = b.join(done, "request_id", "left_anti")
-        except Exception:
-            pass
         keyed = b.withColumn("request_key", F.shiftleft(F.lit(batch_id).cast("long"), 42) + F.monotonically_increasing_id())
         keyed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
@@ -104,10 +103,9 @@ def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFram
         [(-1, 0, 0, 0, None, 0)],
         "batch_id long, ai_requests long, successful_requests long, citation_requests long, latency_sum decimal(38,2), latency_n long",
     )
-    try:
-        done = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-    except Exception:
+    if not table_exists(spark, folder):
         return zero
+    done = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
     return done.unionByName(zero).orderBy(F.col("batch_id").desc()).limit(1)
 
 

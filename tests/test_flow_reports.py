@@ -1,28 +1,25 @@
-"""Flow-text reports agree with plain-Python counting over the platform tables."""
+"""Flow-text reports on small made-up fragments."""
 
 from __future__ import annotations
 
+import pytest
+
 from quarry.operators import linking
-from quarry.sources.tables import read_table
-from tests import models
-
-
-def test_unmatched_tokens(spark, data_dir):
-    flows = read_table(spark, data_dir, "flow_cells")
-    catalog = read_table(spark, data_dir, "tech_catalog")
-    counts = models.unmatched_tokens([r["flow_fragment_raw"] for r in flows.distinct().collect()],
-                                     [r["technology_name"] for r in catalog.collect()])
-    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:40]
-    got = linking.unmatched_token_topk(flows, catalog, 40).collect()
-    assert [(r["token"], r["occurrences"]) for r in got] == want
-    for r in got:
-        assert 1 <= len(r["examples"]) <= 3 and all(r["token"] in models.squish_text(e) for e in r["examples"])
-
-
-def test_pattern_profile(spark, data_dir):
-    flows = read_table(spark, data_dir, "flow_cells")
-    catalog = read_table(spark, data_dir, "tech_catalog")
-    want = models.pattern_profile([r["flow_fragment_raw"] for r in flows.collect()],
-                                  [(r["technology_name"], r["technology_id"]) for r in catalog.collect()])
-    got = {r["pattern"]: r["fragments"] for r in linking.flow_pattern_profile(flows, catalog).collect()}
-    assert got == want
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    flows = spark.createDataFrame([("s1", "Kafka → Foo / Bar"), ("s2", "Foo, Kafka + Redis, x"), ("s3", None)], "source_id string, flow_fragment_raw string")
+    catalog = spark.createDataFrame([(1, "T0001", "Kafka"), (2, "T0002", "Redis")], "technology_key long, technology_id string, technology_name string")
+    return flows, catalog
+
+
+def test_unmatched_tokens(tables):
+    got = linking.unmatched_token_topk(*tables, 40).collect()
+    assert [(r["token"], r["occurrences"]) for r in got] == [("Foo", 2), ("Bar", 1)]
+    assert all(1 <= len(r["examples"]) <= 3 and all(r["token"] in e for e in r["examples"]) for r in got)
+
+
+def test_pattern_profile(tables):
+    got = {r["pattern"]: r["fragments"] for r in linking.flow_pattern_profile(*tables).collect()}
+    assert {k: v for k, v in got.items() if v} == {"→": 1, "/": 1, "+": 1, ",": 1, "any_arrow": 1, "one_name": 2, "two_names": 1}

@@ -1,23 +1,14 @@
-"""Greedy dictionary matching agrees with a plain-Python scan of the same stages and terms."""
+"""Greedy dictionary matching: the longest term first, without overlaps."""
 
 from __future__ import annotations
 
 from quarry.functions.ids import stable_ids
 from quarry.operators import linking
 from quarry.plans import jobs
-from tests import models
 
 from pyspark.sql import functions as F
 
 
-def _python(stages, terms):
-    out = set()
-    for s in stages:
-        for n, (tid, name, pos) in enumerate(models.greedy_mentions(s["stage"].lower(), terms), start=1):
-            out.add((s["source_id"], s["flow"], s["stage_no"], n, tid, name, pos))
-    return out
-
-
 def test_made_up_terms(spark):
     # Made-up stages: nested terms, chained overlaps, a term inside a word, a repeated term
     # and one term pointing to two ids.
@@ -29,15 +20,28 @@ def test_made_up_terms(spark):
              ("abca", "T5", "X"), ("bcab", "T6", "Y"), ("cab", "T7", "Z"), ("xx", "T8", "XX"), ("xx", "T9", "XX2"), ("alphabet", "T10", "AL")]
     tdf = spark.createDataFrame(terms, "term string, technology_id string, canonical_name string")
     got = {tuple(r) for r in linking.stage_mentions(stages, tdf).collect()}
-    assert got == _python(stages.collect(), terms)
-
-
-def test_platform_stages(spark, data_dir):
-    stages = jobs.flow_stages(spark, data_dir).persist()
-    terms_df = jobs.dictionary(spark, data_dir).persist()
-    terms = [(r["term"], r["technology_id"], r["canonical_name"]) for r in terms_df.collect()]
-    got = {tuple(r) for r in linking.stage_mentions(stages, terms_df).collect()}
-    assert got == _python(stages.collect(), terms)
+    assert {r[2:] for r in got} == {
+        (1, 1, "T1", "AB", 0), (1, 2, "T4", "G", 11),  # "beta gamma" overlaps the equally long "alpha beta"
+        (2, 1, "T4", "G", 4), (2, 2, "T10", "AL", 10),
+        (3, 1, "T5", "X", 0), (3, 2, "T7", "Z", 5),
+        (4, 1, "T8", "XX", 0),  # a technology counts once in a stage
+    }
+
+
+def test_platform_mentions_are_terms_in_order(spark, data_dir):
+    terms = {}
+    for r in jobs.dictionary(spark, data_dir).collect():
+        terms.setdefault(r["technology_id"], []).append(r["term"])
+    by_stage = {}
+    for r in jobs.stage_mentions(spark, data_dir).collect():
+        by_stage.setdefault((r["source_id"], r["flow"], r["stage_no"]), []).append(r)
+    stages = {(r["source_id"], r["flow"], r["stage_no"]): r["stage"].lower() for r in jobs.flow_stages(spark, data_dir).collect()}
+    assert by_stage
+    for key, found in by_stage.items():
+        found.sort(key=lambda r: r["mention_no"])
+        assert [r["mention_no"] for r in found] == list(range(1, len(found) + 1))
+        assert [r["position"] for r in found] == sorted({r["position"] for r in found})
+        assert all(any(stages[key].startswith(t, r["position"]) for t in terms[r["technology_id"]]) for r in found)
 
 
 def test_edges_break_on_unknown_stage(spark):

@@ -92,3 +92,13 @@ def test_sparse_vector_search_matches_brute_force(spark):
             if n and dot / n > 1e-12:
                 want[(qid, d)] = round(dot / n, 6)
     assert got == want
+
+
+def test_every_question_gets_its_nearest_chunks(spark):
+    q = spark.createDataFrame([(1, "kafka"), (2, "unknown words")], "question_id long, question string")
+    d = spark.createDataFrame([("a", "spark"), ("b", "kafka broker"), ("c", "redis")], "chunk_id string, searchable string")
+    parts = retrieval.hashed_components(q, "question_id", "question"), retrieval.hashed_components(d, "chunk_id", "searchable")
+    got = {}
+    for r in retrieval.sparse_vector_topk(*parts, 2).orderBy("question_id", "rank").collect():
+        got.setdefault(r["question_id"], []).append(r["chunk_id"])
+    assert got == {1: ["b", "a"], 2: ["a", "b"]}

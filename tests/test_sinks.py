@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.plans import jobs
 from quarry.plans.snapshots import request_detail_roundtrip
 from quarry.session import work_folder
 from quarry.sources import files
@@ -58,3 +59,11 @@ def test_load_date_rewrite_replaces_only_that_date(spark):
     curate.write_for_load_date(b, out, "2026-05-02")
     rows = sorted((str(r["load_date"]), r["technology_name"]) for r in spark.read.parquet(out).collect())
     assert rows == [("2026-05-01", "x"), ("2026-05-02", "y"), ("2026-05-02", "z")]
+
+
+def test_curation_of_one_day_reruns_and_clears(spark, data_dir):
+    out = work_folder(spark, "test-silver")
+    first = sorted(map(tuple, jobs.curate_by_load_date(spark, data_dir, out=out).collect()))
+    assert first == sorted(map(tuple, jobs.curate_by_load_date(spark, data_dir, out=out).collect())) and first
+    assert jobs.curate_by_load_date(spark, data_dir, "1999-01-01", out).count() == 0
+    assert spark.read.parquet(out).where("load_date > '2000-01-01'").count() == len(first)
