@@ -89,7 +89,7 @@ def test_sparse_vector_search_matches_brute_force(spark):
         for d, dv in docs.items():
             dot = sum(v * dv.get(k, 0.0) for k, v in qv.items())
             n = math.sqrt(sum(v * v for v in qv.values())) * math.sqrt(sum(v * v for v in dv.values()))
-            if n and dot / n > 1e-12:
+            if n:
                 want[(qid, d)] = round(dot / n, 6)
     assert got == want
 
