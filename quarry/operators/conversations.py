@@ -86,6 +86,40 @@ def session_upsert(events: DataFrame) -> DataFrame:
     )
 
 
+def session_states(events: DataFrame) -> DataFrame:
+    """What the store keeps per session, enough to merge later exchanges without reading these again.
+
+    ``user`` and ``channel`` are the latest non-empty values with the exchange that set them."""
+
+    def latest(header: str) -> Column:
+        value = trim_ws(header)
+        return F.max(F.when(F.coalesce(value != "", F.lit(False)), F.struct("received_at", "exchange_id", value.alias("value"))))
+
+    return events.groupBy("session_id").agg(
+        F.min("received_at").alias("created_at"), F.max("received_at").alias("updated_at"),
+        latest("user_header").alias("user"), latest("channel_header").alias("channel"),
+    )
+
+
+def merge_session_states(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored states with those of a batch merged in, and what happened to each session.
+
+    Merging is a minimum or maximum per column, so late and repeated exchanges do no harm."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
+    change = F.when(F.every("_new"), "created").when(F.some("_new"), "updated").otherwise("unchanged")
+    return both.groupBy("session_id").agg(
+        F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"),
+        F.max("user").alias("user"), F.max("channel").alias("channel"), change.alias("change"),
+    )
+
+
+def sessions_of_states(states: DataFrame) -> DataFrame:
+    return states.select(
+        "session_id", F.coalesce("user.value", F.lit("anonymous")).alias("user_id"), F.coalesce("channel.value", F.lit("unknown")).alias("channel"),
+        "created_at", "updated_at", "change",
+    )
+
+
 def session_events(logged: DataFrame) -> DataFrame:
     return logged.select(
         session_key(F.col("session_header"), F.col("interaction_id")).alias("session_id"),

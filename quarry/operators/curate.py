@@ -344,11 +344,11 @@ def empty_company_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     return spark.createDataFrame([], COMPANY_DIM_SCHEMA), spark.createDataFrame([], COMPANY_FACT_SCHEMA)
 
 
-def unresolved_usecases(table_rows: DataFrame) -> DataFrame:
-    """Every use-case row is kept as unresolved: no source field names the company."""
-    return table_rows.select(
-        "source_id", "source_row_number", F.col("category_cell").alias("category_raw"),
-        F.lit("no_dedicated_company_field").alias("resolution_status"),
+def quarantined_usecases(row_extracts: DataFrame) -> DataFrame:
+    """Every use-case row with its provenance, kept unresolved: no source field names the company."""
+    return row_extracts.select(
+        "doc_id", "source_id", "source_row_number", "source_line_number", "source_row_sha256", "category_raw",
+        "direct_cell_raw", "flow_cell_raw", "indirect_cell_raw", F.lit("no_dedicated_company_field").alias("resolution_status"),
     )
 
 

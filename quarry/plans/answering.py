@@ -7,22 +7,64 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import empty_str_array
 from quarry.operators import grounding, requests, retrieval
+from quarry.session import freeze
 from quarry.sources import files
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, table_exists
 
 TOP_K = 5
 
 
-def guard_and_reconcile(spark: SparkSession, answers: DataFrame, assessments: DataFrame, refusal_text: str, out: str,
-                        request_log: DataFrame | None = None, bridge: DataFrame | None = None) -> DataFrame:
-    """Guard answers; when a request log is given, reconcile it for the blocked requests."""
-    guarded = grounding.answer_guard(answers, assessments, refusal_text)
-    if request_log is not None and bridge is not None:
-        blocked = guarded.where(F.col("guard_status").isNotNull()).select(F.col("question_id").cast("string").alias("request_id"))
-        fixed, remaining = requests.reconcile_blocked(request_log, bridge, blocked)
-        files.table_overwrite(fixed.drop("blocked"), f"{out}/request_facts")
-        files.table_overwrite(remaining, f"{out}/request_tech_links")
+def log_answers(spark: SparkSession, answers: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+    """Add answered questions to the request fact and technology bridge under ``out``.
+
+    Answers already logged keep their keys and add nothing. An answer that names an unknown technology
+    gets no bridge rows and is listed in ``<out>/unknown_technologies``. Question texts are not
+    stored. Returns the whole fact with the technology keys of each request."""
+    fact, bridge = f"{out}/request_facts", f"{out}/request_tech_links"
+    asked = answers.withColumn("request_id", F.col("question_id").cast("string"))
+    named = asked.select("request_id", F.explode("grounded_technology_ids").alias("technology_id"))
+    keys = named.join(catalog.select("technology_id", "technology_key"), "technology_id", "left").groupBy("request_id").agg(
+        F.array_sort(F.collect_set("technology_key")).alias("known"),
+        F.array_sort(F.collect_set(F.when(F.col("technology_key").isNull(), F.col("technology_id")))).alias("unknown"),
+    )
+    rows = asked.join(keys, "request_id", "left").select(
+        "request_id",
+        F.current_timestamp().alias("request_timestamp"),
+        F.lit("success").alias("status"),
+        F.lit(None).cast("int").alias("latency_ms"),
+        F.size(F.array_distinct("retrieved_chunk_ids")).alias("retrieved_chunk_count"),
+        (F.size("citation_chunk_ids") > 0).alias("citation_flag"),
+        F.lit(None).cast("smallint").alias("feedback_score"),
+        F.lit(None).cast("string").alias("error_type"),
+        F.lit(None).cast("string").alias("model_name"),
+        F.when(F.size("unknown") == 0, F.col("known")).otherwise(F.array().cast("array<long>")).alias("technology_keys"),
+        F.coalesce("unknown", empty_str_array()).alias("unknown"),
+    )
+    logged = spark.read.parquet(fact) if table_exists(spark, fact) else spark.createDataFrame([], "request_id string, request_key long")
+    new = freeze(requests.surrogate_keys(logged, rows))
+    new.where(F.size("unknown") > 0).select("request_id", "unknown").write.mode("append").parquet(f"{out}/unknown_technologies")
+    new.select(*requests.FACT_COLUMNS, "technology_keys").write.mode("append").parquet(fact)
+
+    # Derived from the whole fact, so a run that ended between the two writes is made good by the next.
+    links = spark.read.parquet(fact).select("request_key", F.explode("technology_keys").alias("technology_key"))
+    if table_exists(spark, bridge):
+        links = freeze(links.join(spark.read.parquet(bridge), ["request_key", "technology_key"], "left_anti"))
+    links.write.mode("append").parquet(bridge)
+    return spark.read.parquet(fact)
+
+
+def guard_and_reconcile(spark: SparkSession, answers: DataFrame, assessments: DataFrame, refusal_text: str, out: str, log: str) -> DataFrame:
+    """Guard answers and reconcile the request log at ``log`` for the blocked ones.
+
+    The reconciled fact and bridge go to ``out``."""
+    files.table_overwrite(grounding.answer_guard(answers, assessments, refusal_text), f"{out}/guarded")
+    guarded = spark.read.parquet(f"{out}/guarded")
+    blocked = guarded.where(F.col("guard_status").isNotNull()).select(F.col("question_id").cast("string").alias("request_id"))
+    fixed, remaining = requests.reconcile_blocked(spark.read.parquet(f"{log}/request_facts"), spark.read.parquet(f"{log}/request_tech_links"), blocked)
+    files.table_overwrite(fixed.select(*requests.FACT_COLUMNS), f"{out}/request_facts")
+    files.table_overwrite(remaining, f"{out}/request_tech_links")
     return guarded
 
 
@@ -52,13 +94,7 @@ def answer_batch(spark: SparkSession, root: str, out: str, generator: Callable |
     texts = spark.read.parquet(f"{out}/generated")
     answers = grounding.grounding_assemble(q, retrieval.hits_with_records(hits, index), texts, fallback_text)
     guarded = grounding.answer_guard(answers, assess, refusal_text)
-    log = guarded.select(
-        F.col("question_id").cast("string").alias("request_id"),
-        F.current_timestamp().alias("request_timestamp"),
-        F.lit("success").alias("status"),
-        F.size(F.array_distinct("retrieved_chunk_ids")).cast("int").alias("retrieved_chunk_count"),
-        (F.size("citation_chunk_ids") > 0).alias("citation_flag"),
-    )
-    files.table_overwrite(log, f"{out}/request_log")
     files.table_overwrite(guarded, f"{out}/answers")
-    return spark.read.parquet(f"{out}/answers")
+    answered = spark.read.parquet(f"{out}/answers")
+    log_answers(spark, answered, t.tech_catalog, f"{out}/log")
+    return answered

@@ -3,7 +3,7 @@ document-to-index path in one application."""
 
 from __future__ import annotations
 
-import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from quarry.operators import curate, quality, retrieval
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
 
+#: Keeps each file small enough to be hashed as one value.
+RECORDS_PER_FILE = 1_000_000
 EXTRACT_PREFIXES = {
     "category": ("XC", 5),
     "technology": ("XT", 6),
@@ -58,30 +60,34 @@ def extracts(parsed: DataFrame) -> dict[str, DataFrame]:
     return result
 
 
-def write_extracts(parsed: DataFrame, out: str) -> DataFrame:
-    """Write the extracts, the rejected documents and a JSON manifest (rows and SHA-256 per
-    written file, source hashes per document). Returns the manifest rows per document."""
-    spark = parsed.sparkSession
-    written = {}
+def source_hashes(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.sha2(F.encode("body", "UTF-8"), 256).alias("source_sha256"))
+
+
+def write_extracts(docs: DataFrame, out: str) -> DataFrame:
+    """Write the extracts, the rejected documents and the manifest of the run.
+
+    The manifest, also written as JSON, has one row per extract: its rows, the documents with a row
+    in it, the SHA-256 of each file and whether all sources had the same content before and
+    after the run."""
+    spark = docs.sparkSession
+    files.table_overwrite(source_hashes(docs), f"{out}/source_hashes")
+    parsed = markdown.parse_documents(docs)
+    files.table_overwrite(markdown.rejected_documents(parsed), f"{out}/rejected_documents")
+    files.table_overwrite(quality.run_manifest(parsed), f"{out}/manifest_documents")
+    outputs = []
     for name, df in extracts(parsed).items():
         files.table_overwrite(df, f"{out}/{name}")
-        csv_dir = f"{out}/csv/{name}"
-        df.drop("doc_id").write.mode("overwrite").option("header", True).option("escape", '"').csv(csv_dir)
-        written[name] = csv_dir
-    files.table_overwrite(markdown.rejected_documents(parsed), f"{out}/rejected_documents")
-    manifest_docs = quality.run_manifest(parsed)
-    files.table_overwrite(manifest_docs, f"{out}/manifest_documents")
-    stats = None
-    for name, folder in written.items():
-        s = files.written_file_stats(spark, folder, "*.csv").withColumn("extract", F.lit(name))
-        stats = s if stats is None else stats.unionByName(s)
-    outputs = [
-        {"extract": r["extract"], "path": r["path"], "lines": r["lines"], "sha256": r["sha256"]}
-        for r in stats.orderBy("extract", "path").collect()
-    ]
-    manifest = {"outputs": outputs}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(f"{out}/manifest")
-    return manifest_docs
+        rows = spark.read.parquet(f"{out}/{name}")
+        rows.drop("doc_id").write.option("header", True).option("escape", '"').option("maxRecordsPerFile", RECORDS_PER_FILE).csv(f"{out}/csv/{name}")
+        hashes = files.written_file_hashes(spark, f"{out}/csv/{name}").agg(F.array_sort(F.collect_list("sha256")).alias("file_sha256"))
+        counts = rows.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("doc_id").alias("documents"))
+        outputs.append(counts.crossJoin(hashes).select(F.lit(name).alias("entity"), "rows", "documents", "file_sha256"))
+    before = spark.read.parquet(f"{out}/source_hashes").withColumnRenamed("source_sha256", "before")
+    changed = before.join(source_hashes(docs), "doc_id", "full").where(~F.col("before").eqNullSafe(F.col("source_sha256")))
+    unchanged = changed.agg((F.count(F.lit(1)) == 0).alias("source_unchanged"))
+    reduce(DataFrame.unionByName, outputs).crossJoin(unchanged).write.json(f"{out}/manifest")
+    return spark.read.schema("entity string, rows long, documents long, file_sha256 array<string>, source_unchanged boolean").json(f"{out}/manifest")
 
 
 def document_pipeline(spark: SparkSession, root: str) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Loading the chunk search index and querying its facets."""
+"""Loading the chunk search index, searching it and counting its facets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import empty_str_array
 from quarry.operators import retrieval
 from quarry.sources import files
 
-FACETS = ["technology", "technology_ids", "category", "architecture_layer", "company"]
+LIST_FACETS = ["technology", "technology_ids", "category", "architecture_layer", "company"]
+VALUE_FACETS = ["evidence_type", "source_id"]
 
 
 class EmptyIndexInput(ValueError):
@@ -28,18 +30,44 @@ def load_index(spark: SparkSession, records: DataFrame, out: str, existing: Data
     return docs
 
 
+def accepted(filters: dict[str, list[str]]) -> Column:
+    """Whether a chunk has an accepted value in every filtered field; fields without accepted
+    values do not filter."""
+    unknown = set(filters) - {*LIST_FACETS, *VALUE_FACETS}
+    if unknown:
+        raise ValueError(f"no such fields to filter by: {sorted(unknown)}")
+    passes = F.lit(True)
+    for field, values in filters.items():
+        if values:
+            passes &= F.col(field).isin(values) if field in VALUE_FACETS else F.arrays_overlap(field, F.array(*map(F.lit, values)))
+    return passes
+
+
+def search_index(spark: SparkSession, index: str, questions: DataFrame, filters: dict[str, list[str]] | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` best keyword hits per question among the accepted chunks of a stored index, with
+    their records.
+
+    Scores are those of the whole index; the filter is applied before chunks are scored and cut."""
+    documents = spark.read.parquet(f"{index}/documents")
+    if documents.isEmpty():
+        raise EmptyIndexInput(f"the index at {index} is empty")
+    postings = spark.read.parquet(f"{index}/postings")
+    if filters:
+        postings = postings.join(documents.where(accepted(filters)).select("chunk_id"), "chunk_id", "left_semi")
+    hits = retrieval.keyword_topk(questions, postings, k)
+    return hits.join(documents, "chunk_id").select(
+        "question_id", "rank", "chunk_id", "score", "content", "source_id", "technology", "technology_ids", "category",
+        "architecture_layer", "evidence_type", "company",
+    )
+
+
 def chunk_facets(index: DataFrame, layers: list[str] | None) -> DataFrame:
-    """Value counts of the seven facets over chunks whose layers overlap ``layers``."""
-    c = index
-    if layers:
-        c = c.where(F.arrays_overlap("architecture_layer", F.array(*[F.lit(x) for x in layers])))
-    parts = [
-        c.select(F.lit(f).alias("facet"), F.explode(F.array_distinct(f)).alias("value"), "chunk_id") for f in FACETS
-    ] + [
-        c.where(F.col(f).isNotNull()).select(F.lit(f).alias("facet"), F.col(f).alias("value"), "chunk_id")
-        for f in ["evidence_type", "source_id"]
-    ]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("facet", "value").agg(F.countDistinct("chunk_id").alias("chunks"))
+    """Value counts of the seven facets over chunks whose layers overlap ``layers``, in one pass."""
+    chunks = index.where(accepted({"architecture_layer": layers or []}))
+
+    def pairs(facet: str, items: Column) -> Column:
+        return F.transform(F.coalesce(items, empty_str_array()), lambda x: F.struct(F.lit(facet).alias("facet"), x.alias("value")))
+
+    lists = [pairs(f, F.array_distinct(f)) for f in LIST_FACETS] + [pairs(f, F.array(f)) for f in VALUE_FACETS]
+    values = F.flatten(F.array(*lists))
+    return chunks.select(F.inline(values)).where("value is not null").groupBy("facet", "value").agg(F.count(F.lit(1)).alias("chunks"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import parse_load_date
 from quarry.operators import conversations as conv
-from quarry.operators import curate, grounding, linking, mart, quality, requests, retrieval
+from quarry.operators import curate, grounding, linking, mart, quality, reports, requests, retrieval
 from quarry.session import work_folder
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
@@ -24,6 +24,7 @@ DEFAULT_SOURCE = "unknown_source"
 SLICE_CATEGORIES = ["데이터 통합 (Integration)", "AI 서비스"]
 SLICE_LAYERS = ["Storage", "AI", "Unmapped"]
 FACET_LAYERS = ["Storage", "AI"]
+SEARCH_FILTERS = {"evidence_type": ["DIRECT"], "architecture_layer": ["Search", "AI", "Storage"]}
 LOAD_TIME = datetime(2026, 6, 1, tzinfo=timezone.utc)
 FALLBACK_TEXT = grounding.DEFAULT_FALLBACK
 REFUSAL_TEXT = grounding.DEFAULT_REFUSAL
@@ -268,12 +269,27 @@ def extract_source_documents(spark, root):
     """Claims of accepted documents; writes the five extracts, rejections and a manifest."""
     from quarry.plans.extraction import write_extracts
 
-    parsed = parsed_documents(spark, root).persist()
     out = work_folder(spark, "extracts")
-    write_extracts(parsed, out)
+    write_extracts(_t(spark, root).source_docs, out)
     return spark.read.parquet(f"{out}/technology").drop("extract_record_id")
 
 
+def extract_output_manifest(spark, root):
+    """Rows, documents and file hashes of each extract of a run over the source documents."""
+    from quarry.plans.extraction import write_extracts
+
+    return write_extracts(_t(spark, root).source_docs, work_folder(spark, "extracts"))
+
+
+def quarantined_usecases(spark, root):
+    """Use-case rows without a company; the company tables are written typed and empty."""
+    out = work_folder(spark, "usecases")
+    files.table_overwrite(curate.quarantined_usecases(row_entity_extracts(spark, root)), f"{out}/quarantined_usecases")
+    for name, df in zip(("dim_company", "fact_company_technology"), curate.empty_company_tables(spark)):
+        files.table_overwrite(df, f"{out}/{name}")
+    return spark.read.parquet(f"{out}/quarantined_usecases")
+
+
 def run_manifest(spark, root):
     return quality.run_manifest(parsed_documents(spark, root))
 
@@ -288,10 +304,11 @@ def markdown_source_lines(records: DataFrame, docs: DataFrame) -> DataFrame:
     """Attach the original line (or null when out of range) to each extracted record."""
     latest = docs.groupBy("source_id").agg(F.max_by("body", F.struct("landed_at", "doc_id")).alias("body"))
     text = F.regexp_replace("body", "^﻿", "")
-    lines = latest.select("source_id", F.posexplode(F.split(text, r"\r?\n", -1)).alias("_i", "source_line"))
-    lines = lines.select("source_id", (F.col("_i") + 1).cast("int").alias("source_line_number"), "source_line")
-    j = records.join(lines, ["source_id", "source_line_number"], "left")
-    return j.select(
+    lines = latest.select("source_id", F.split(text, r"\r?\n", -1).alias("_lines"))
+    # Only the lines that records ask for leave their document.
+    places = records.select("source_id", "source_line_number").distinct()
+    wanted = places.join(lines, "source_id").select("source_id", "source_line_number", F.get("_lines", F.col("source_line_number") - 1).alias("source_line"))
+    return records.join(wanted, ["source_id", "source_line_number"], "left").select(
         "doc_id", "source_id", "source_row_number", "source_line_number", "source_cell", "item_number", "technology_raw", "source_line"
     )
 
@@ -494,6 +511,15 @@ def build_chunk_search_index(spark, root):
     return load_index(spark, retrieval.chunk_records(_t(spark, root).chunk_lines), work_folder(spark, "index"))
 
 
+def search_stored_index(spark, root, filters: dict[str, list[str]] = SEARCH_FILTERS):
+    """Keyword hits of the question batch in the stored index, within the filters."""
+    from quarry.plans.indexing import load_index, search_index
+
+    folder = work_folder(spark, "index")
+    load_index(spark, retrieval.chunk_records(_t(spark, root).chunk_lines), folder)
+    return search_index(spark, folder, questions_valid(spark, root), filters, TOP_K)
+
+
 def chunk_facets(spark, root):
     from quarry.plans.indexing import chunk_facets as facets
 
@@ -616,9 +642,22 @@ def domain_assess(spark, root):
 
 
 def answer_guard(spark, root):
-    from quarry.plans.answering import guard_and_reconcile
+    from quarry.plans.answering import guard_and_reconcile, log_answers
+
+    out = work_folder(spark, "guard")
+    files.table_overwrite(answers(spark, root), f"{out}/answers")
+    given = spark.read.parquet(f"{out}/answers")
+    log_answers(spark, given, _t(spark, root).tech_catalog, f"{out}/log")
+    return guard_and_reconcile(spark, given, assessments(spark, root), REFUSAL_TEXT, out, f"{out}/log")
+
+
+def answered_question_log(spark, root):
+    """The request log of a batch of guarded answers."""
+    from quarry.plans.answering import log_answers
 
-    return guard_and_reconcile(spark, answers(spark, root), assessments(spark, root), REFUSAL_TEXT, work_folder(spark, "guard"))
+    out = work_folder(spark, "answer-log")
+    files.table_overwrite(grounding.answer_guard(answers(spark, root), assessments(spark, root), REFUSAL_TEXT), f"{out}/answers")
+    return log_answers(spark, spark.read.parquet(f"{out}/answers"), _t(spark, root).tech_catalog, out)
 
 
 def answer_question_batch(spark, root):
@@ -688,7 +727,48 @@ def session_bundle(spark, root):
     )
 
 
+def session_store_merge(spark, root, cut: str = "2026-05-01 00:00:00"):
+    """Sessions after the exchanges logged from ``cut`` on (UTC) were merged into the stored earlier ones."""
+    from quarry.plans.conversations import merge_sessions
+
+    exchanges = _t(spark, root).exchanges
+    late = F.col("logged_at") >= F.lit(f"{cut}+00:00").cast("timestamp")
+    out = work_folder(spark, "session-store")
+    merge_sessions(spark, requests.logged_exchanges(exchanges.where(~late)), f"{out}/before")
+    return merge_sessions(spark, requests.logged_exchanges(exchanges.where(late)), f"{out}/after", f"{out}/before")
+
+
 def interaction_daily_summary(spark, root):
     lg = logged(spark, root)
     return mart.interaction_daily_summary(lg, conv.feedback_validate(_t(spark, root).feedback_posts))
 
+
+# ---------------------------------------------------------------------------------------------
+# Combined reports
+
+
+def technology_detail(spark, root):
+    t = _t(spark, root)
+    layers, _ = curate.technology_layers(t.tech_catalog, t.layer_rules)
+    return reports.technology_detail(t.tech_catalog, layers, validated_edges(spark, root), silver(spark, root), t.request_facts, t.request_tech_links)
+
+
+def knowledge_gap_report(spark, root):
+    t = _t(spark, root)
+    return reports.knowledge_gaps(logged(spark, root), conv.feedback_validate(t.feedback_posts), t.tech_catalog)
+
+
+def ask_outcome_report(spark, root):
+    return reports.ask_outcomes(requests.parse_exchanges(_t(spark, root).exchanges))
+
+
+def explorer_drilldown(spark, root):
+    return reports.explorer_drilldown(silver(spark, root), explorer(spark, root))
+
+
+def catalog_incremental_load(spark, root, out: str | None = None):
+    """The catalog after newly curated technologies were added to it."""
+    from quarry.plans.catalog import add_technologies
+
+    return add_technologies(spark, _t(spark, root).tech_catalog, silver(spark, root), out or work_folder(spark, "catalog"))
+

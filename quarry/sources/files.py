@@ -89,16 +89,14 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def jsonl_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write rows as JSON Lines; one file only when asked (that funnels the write into one task)."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def written_file_stats(spark: SparkSession, folder: str, pattern: str = "part-*") -> DataFrame:
-    """Rows and SHA-256 of each data file of a written folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True).load(folder)
-    text = F.decode("content", "UTF-8")
-    lines = F.size(F.filter(F.split(text, "\n"), lambda x: x != ""))
-    return files.select("path", F.sha2("content", 256).alias("sha256"), lines.cast("long").alias("lines"))
+def written_file_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 of each data file of a written folder."""
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", True).load(folder)
+    return written.select("path", F.sha2("content", 256).alias("sha256"))
 
 
 def jdbc_publish(tables: dict[str, DataFrame], url: str, properties: dict | None = None) -> None:

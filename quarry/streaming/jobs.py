@@ -69,19 +69,18 @@ def request_log_stream(spark: SparkSession, source: str, checkpoint: str, out: s
                        files_per_batch: int = 1, timeout: float | None = None) -> None:
     """Append served exchanges to the request fact as they arrive.
 
-    Each micro-batch drops exchange ids already loaded by earlier batches, assigns keys that
-    encode the batch id (unique without a global ranking) and overwrites only its own folder,
-    which makes a replayed batch id idempotent."""
+    Each micro-batch drops requests already loaded by earlier batches, numbers the others by time
+    and id above the last key of those batches, and overwrites only its own folder. A replayed
+    batch id therefore writes the same rows with the same keys."""
     stream = _reader(spark, source, schema, files_per_batch)
     parsed = requests.parse_exchanges_stream(stream).where(F.col("is_logged"))
     rows = requests.request_rows(parsed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        b = batch.dropDuplicates(["request_id"])
+        done = spark.createDataFrame([], "request_id string, request_key long")
         if table_exists(spark, out):
-            done = spark.read.parquet(out).where(F.col("batch_id") < batch_id).select("request_id")
-            b = b.join(done, "request_id", "left_anti")
-        keyed = b.withColumn("request_key", F.shiftleft(F.lit(batch_id).cast("long"), 42) + F.monotonically_increasing_id())
+            done = spark.read.parquet(out).where(F.col("batch_id") < batch_id)
+        keyed = requests.surrogate_keys(done, batch.dropDuplicates(["request_id"]))
         keyed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
 
     q = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
