@@ -102,3 +102,14 @@ def test_filters_come_before_the_cut(spark):
     found = indexing.search_index(spark, out, questions, {"architecture_layer": ["Storage"], "source_id": []}, k=1).collect()
     assert [(r["rank"], r["chunk_id"], r["score"]) for r in found] == [(1, "C2", everything["C2"])]
     assert _sorted(indexing.chunk_facets(docs, ["AI"])) == [("architecture_layer", "AI", 2), ("architecture_layer", "Storage", 1), ("evidence_type", "DIRECT", 2), ("source_id", "s", 2)]
+
+
+def test_detail_parts_do_not_multiply_each_other(spark):
+    known = spark.createDataFrame([(1, "T1", "A", "c"), (2, "T2", "B", None)], "technology_key long, technology_id string, technology_name string, category_name string")
+    layers = spark.createDataFrame([("T1", "Storage"), ("T1", "AI"), ("T2", None)], "technology_id string, layer_name string")
+    edges = spark.createDataFrame([("T1", "T2"), ("T1", "T2")], "source_technology_id string, target_technology_id string")
+    silver = spark.createDataFrame([("A", "DIRECT", "s2"), ("A", "DIRECT", "s1"), ("A", "INDIRECT", "s1")], "technology_name string, evidence_type string, source_id string")
+    requests = spark.createDataFrame([(10,), (11,)], "request_key long")
+    bridge = spark.createDataFrame([(10, 1), (10, 1), (11, 1), (99, 2)], "request_key long, technology_key long")
+    assert _sorted(reports.technology_detail(known, layers, edges, silver, requests, bridge)) == [
+        (1, "T1", "A", "c", ["AI", "Storage"], ["T2"], [], 2, 1, ["s1", "s2"], 2), (2, "T2", "B", None, [], [], ["T1"], 0, 0, [], 0)]
