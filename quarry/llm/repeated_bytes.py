@@ -92,9 +92,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     is empty. A row with a null ``doc_id`` loses nothing. Cuts can fall inside a character;
     with ``whole_characters`` a character of which any byte stays is kept whole."""
 
-    def repeating(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def repeating(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:
         found = np.zeros(len(data), bool)
-        starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(bounds[:-1], bounds[1:])])
         order, same = sort_suffixes(data, starts, length)
         found[starts[order[same]]] = True
         if not keep_first:

@@ -27,13 +27,12 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return arrays.range_hashes(arrays.prefix_hashes(data), starts, ends), np.searchsorted(doc, np.arange(len(offsets)))
 
 
-def parse(codes: np.ndarray, bounds: np.ndarray, words: int = WORDS) -> np.ndarray:
+def parse(codes: np.ndarray, bounds: np.ndarray, starts: np.ndarray, words: int = WORDS) -> np.ndarray:
     """Whether the window at each place also starts earlier among the passages.
 
     The passages between ``bounds`` are reference and text at once: each is factored against
-    everything before it."""
+    everything before it. Factors begin at the windows in ``starts`` only."""
     repeated = np.zeros(len(codes), bool)
-    starts = np.concatenate([np.arange(a, b - words + 1) for a, b in zip(bounds[:-1], bounds[1:])])
     sums = arrays.prefix_sums(codes)
     _, first, which = np.unique(arrays.range_hashes(sums, starts, starts + words), return_index=True, return_inverse=True)
     earliest = np.full(len(codes), -1)
@@ -62,7 +61,7 @@ def remove_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
     space and compare unchanged; passages never cross documents and are judged on the input. A null text
     has no words. A row with a null ``doc_id`` loses nothing and comes before all others."""
     symbols = repeats.Symbols(word_codes, arrays.prefix_sums, np.uint64, words, min(4, words))
-    spans = repeats.with_repeats(docs, symbols, lambda codes, bounds: parse(codes, bounds, words), keep_first=True)
+    spans = repeats.with_repeats(docs, symbols, lambda codes, bounds, starts: parse(codes, bounds, starts, words), keep_first=True)
     added = ["kept", "n_words", "n_removed"]
     carried = [c for c in docs.columns if c not in added]
 

@@ -23,11 +23,15 @@ from quarry.session import work_folder
 
 #: Windows that one task compares at once. An anchor with more is split by window content.
 GROUP_WINDOWS = 1 << 20
+#: Symbols of a share for each of ``GROUP_WINDOWS``. The windows of a share mostly stand alone, so their symbols take up the memory.
+SHARE_SYMBOLS = 4
 
 _POSITION = np.uint64((1 << 28) - 1)
 #: A document is known by its id and a checksum of its text, so rows that share an id keep their own spans.
 DOC = ["doc_id", "_checksum"]
 SPANS = "_repeats"
+#: Takes symbols, the bounds of the segments in them and the places of the windows to compare.
+Matcher = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,41 +82,71 @@ def _runs(docs: DataFrame, symbols: Symbols) -> DataFrame:
     return docs.mapInArrow(find, "key long, content long, doc_id long, _checksum long, first long, windows long")
 
 
+def _pieces(owner: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Share, first and last window of each stretch to send, given the share of each window of a run.
+
+    Windows of one share go together where they overlap or adjoin."""
+    order = np.argsort(owner, kind="stable")
+    breaks = np.flatnonzero((np.diff(owner[order].astype(np.int64)) != 0) | (np.diff(order) > window))
+    heads, lasts = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(order) - 1]])
+    return owner[order[heads]], order[heads], order[lasts]
+
+
+def _own_windows(codes: np.ndarray, bounds: np.ndarray, share: np.ndarray, shares: np.ndarray, symbols: Symbols) -> np.ndarray:
+    """Places of the windows in the segments between ``bounds`` that belong to the segment's share."""
+    starts = np.concatenate([np.arange(a, b - symbols.window + 1) for a, b in zip(bounds[:-1], bounds[1:])])
+    if (shares == 1).all():
+        return starts
+    of = np.searchsorted(bounds, starts, "right") - 1
+    owner = arrays.range_hashes(symbols.hashed(codes), starts, starts + symbols.window) % shares[of].astype(np.uint64)
+    return starts[owner == share[of].astype(np.uint64)]
+
+
 def _segments(docs: DataFrame, wanted: DataFrame, symbols: Symbols) -> DataFrame:
-    """The symbols of the wanted runs, sent to each share of their anchor that has one of their windows."""
+    """The symbols of the wanted runs. Of an anchor in several shares, each share gets the windows that hash to it."""
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [()] * 7, (*[pa.int64()] * 6, pa.binary()))],
+            names=["key", "share", "shares", *DOC, "first", "symbols"],
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             codes, bounds = symbols.read(*arrays.texts(batch.column("text")))
             sums = symbols.hashed(codes)
-            rows = []
+            rows, size = [], 0
             for doc, (doc_id, copy, runs) in enumerate(zip(*(batch.column(c).to_pylist() for c in (*DOC, "runs")))):
                 for run in runs:
-                    at = int(bounds[doc]) + run["first"]
-                    shares = [0]
+                    at, pieces = int(bounds[doc]) + run["first"], [(0, 0, run["windows"] - 1)]
                     if run["shares"] > 1:
                         starts = np.arange(at, at + run["windows"])
-                        shares = np.unique(arrays.range_hashes(sums, starts, starts + symbols.window) % np.uint64(run["shares"])).tolist()
-                    content = codes[at : at + run["windows"] - 1 + symbols.window].tobytes()
-                    rows += [(run["key"], share, doc_id, copy, run["first"], content) for share in shares]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [()] * 6, (*[pa.int64()] * 5, pa.binary()))],
-                names=["key", "share", *DOC, "first", "symbols"],
-            )
-
-    return docs.join(wanted, DOC).mapInArrow(cut, "key long, share long, doc_id long, _checksum long, first long, symbols binary")
-
-
-def _matched(segments: DataFrame, matcher: Callable[[np.ndarray, np.ndarray], np.ndarray], symbols: Symbols) -> DataFrame:
+                        owner = arrays.range_hashes(sums, starts, starts + symbols.window) % np.uint64(run["shares"])
+                        pieces = zip(*(x.tolist() for x in _pieces(owner, symbols.window)))
+                    for share, a, b in pieces:
+                        content = codes[at + a : at + b + symbols.window].tobytes()
+                        rows.append((run["key"], share, run["shares"], doc_id, copy, run["first"] + a, content))
+                        size += len(content)
+                    if size > arrays.SLICE_BYTES:
+                        yield packed(rows)
+                        rows, size = [], 0
+            yield packed(rows)
+
+    fields = "key long, share long, shares long, doc_id long, _checksum long, first long, symbols binary"
+    return docs.join(wanted, DOC).mapInArrow(cut, fields)
+
+
+def _matched(segments: DataFrame, matcher: Matcher, symbols: Symbols) -> DataFrame:
     """Spans of the windows that the matcher finds to repeat, among all segments of an anchor."""
 
     def spans(group: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(group).combine_chunks()
         data, offsets = arrays.texts(table.column("symbols").combine_chunks())
         codes, bounds = data.view(symbols.dtype), offsets // np.dtype(symbols.dtype).itemsize
-        found = np.flatnonzero(matcher(codes, bounds))
+        starts = _own_windows(codes, bounds, table.column("share").to_numpy(), table.column("shares").to_numpy(), symbols)
+        found = np.flatnonzero(matcher(codes, bounds, starts))
         segment = np.searchsorted(bounds, found, "right") - 1
-        breaks = np.concatenate([[True], (np.diff(found) > 1) | (np.diff(segment) > 0)]) if len(found) else np.empty(0, bool)
+        breaks = np.concatenate([[True], (np.diff(found) > symbols.window) | (np.diff(segment) > 0)]) if len(found) else np.empty(0, bool)
         heads = np.flatnonzero(breaks)
         lasts = np.concatenate([heads[1:], [len(found)]])[: len(heads)] - 1
         of = segment[heads]
@@ -143,12 +177,12 @@ def _matched(segments: DataFrame, matcher: Callable[[np.ndarray, np.ndarray], np
     return grouped.mapInArrow(match, "doc_id long, _checksum long, start long, end long")
 
 
-def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Callable[[np.ndarray, np.ndarray], np.ndarray], keep_first: bool) -> DataFrame:
+def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Matcher, keep_first: bool) -> DataFrame:
     """``docs`` with a column ``SPANS``: where its windows repeat, as unordered (start, end) in symbols.
 
     Every occurrence counts, in other documents and in the same one; with ``keep_first`` all but
-    the first by ``doc_id`` and place. ``matcher`` takes segments and their bounds and tells
-    for each place whether a repeated window starts there. Documents without a repeat have null spans. Rows with a null
+    the first by ``doc_id`` and place. ``matcher`` tells for each place of
+    its segments whether a repeated window starts there. Documents without a repeat have null spans. Rows with a null
     ``doc_id`` serve as places where a string occurs but get no spans themselves."""
     spark = docs.sparkSession
     folder = work_folder(spark, "repeats")
@@ -168,7 +202,9 @@ def with_repeats(docs: DataFrame, symbols: Symbols, matcher: Callable[[np.ndarra
         repeated = repeated.where(~place.eqNullSafe(F.col("place")))
     whole = repeated.select(*DOC, F.col("first").alias("start"), (F.col("first") + F.col("windows") - 1 + symbols.window).alias("end"))
 
-    mixed = contents.groupBy("key").agg(F.count("*").alias("n"), F.ceil(F.sum("windows") / GROUP_WINDOWS).alias("shares")).where("n > 1").select("key", "shares")
+    windows = F.sum("windows")
+    shares = F.when(windows > GROUP_WINDOWS, F.ceil(windows * symbols.window / (SHARE_SYMBOLS * GROUP_WINDOWS))).otherwise(1)
+    mixed = contents.groupBy("key").agg(F.count("*").alias("n"), shares.cast("long").alias("shares")).where("n > 1").select("key", "shares")
     wanted = contents.join(mixed, "key").select("place.*", "key", "windows", "shares").groupBy(*DOC).agg(F.collect_list(F.struct("key", "first", "windows", "shares")).alias("runs"))
     matched = _matched(_segments(docs.select(*DOC, "text"), wanted, symbols), matcher, symbols)
 

@@ -76,6 +76,29 @@ def test_repeated_bytes(docs, texts, keep_first, group_windows, monkeypatch):
         assert bytes(r.kept) == np.frombuffer(data[r.doc_id], np.uint8)[~g].tobytes()
 
 
+def test_shares_of_a_common_phrase_hold_their_own_windows_only(spark, monkeypatch):
+    # Made-up texts: one phrase in ever new surroundings.
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", 500)
+    rng = np.random.default_rng(3)
+    letters = lambda n: rng.integers(97, 123, n).astype(np.uint8).tobytes().decode()
+    phrase = letters(100)
+    texts = [(i, letters(250) + phrase + letters(250)) for i in range(30)]
+    compared = spark.sparkContext.accumulator(0)
+
+    def count(data, bounds, starts):
+        compared.add(len(starts))
+        return np.zeros(len(data), bool)
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    symbols = repeated_bytes._symbols(200)
+    runs = [r for _, t in texts for r in zip(*repeats.anchored_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), symbols))]
+    common = Counter(key for key, *_ in runs)
+    windows = sum(int(n) for key, _, _, n in runs if common[key] > 1)
+    assert windows > repeats.GROUP_WINDOWS
+    repeats.with_repeats(docs, symbols, count, False).collect()
+    assert compared.value == windows
+
+
 def test_cuts_keep_characters_whole(docs):
     for r in repeated_bytes.remove_repeats(docs, whole_characters=True).collect():
         bytes(r.kept).decode()
