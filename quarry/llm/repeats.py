@@ -133,7 +133,10 @@ def _segments(docs: DataFrame, wanted: DataFrame, symbols: Symbols) -> DataFrame
             yield packed(rows)
 
     fields = "key long, share long, shares long, doc_id long, _checksum long, first long, symbols binary"
-    return docs.join(wanted, DOC).mapInArrow(cut, fields)
+    # Texts with a null id stand for their content too.
+    wanted = wanted.withColumnsRenamed({c: f"{c}_of" for c in DOC})
+    same = docs["doc_id"].eqNullSafe(wanted["doc_id_of"]) & (docs["_checksum"] == wanted["_checksum_of"])
+    return docs.join(wanted, same).select(*DOC, "text", "runs").mapInArrow(cut, fields)
 
 
 def _matched(segments: DataFrame, matcher: Matcher, symbols: Symbols) -> DataFrame:

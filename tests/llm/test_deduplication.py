@@ -125,6 +125,21 @@ def test_repeated_words(docs, texts):
         assert (r.n_words, r.n_removed, r.kept) == (len(g), g.sum(), " ".join(w for w, x in zip(words[r.doc_id], g) if not x)), r.doc_id
 
 
+def test_documents_without_an_id(spark, texts):
+    import corpus_pipeline
+
+    # Made-up texts: the first place of a repeated string is in a document without an id.
+    schema = "doc_id long, text string"
+    rows = [(None, texts[18] + " end"), (None, texts[18] + " end"), (3, "other start " + texts[18]), (4, texts[12]), (5, texts[12])]
+    docs = spark.createDataFrame(rows, schema)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert Counter(r.doc_id for r in kept) == {None: 2, 3: 1, 4: 1}
+    once = spark.createDataFrame(rows[1:3], schema)
+    for remove in (repeated_bytes.remove_repeats, repeated_words.remove_repeats):
+        removed = {r.doc_id: r.n_removed for r in remove(once).collect()}
+        assert removed[None] == 0 and removed[3] >= len(texts[18].encode() if remove is repeated_bytes.remove_repeats else texts[18].split())
+
+
 def test_repeated_rows_and_empty_tables(spark, docs, no_docs):
     twice = docs.where("doc_id = 5").union(docs.where("doc_id = 5"))
     assert Counter(r.n_removed == r.n_bytes for r in repeated_bytes.remove_repeats(twice).collect()) == {True: 2}
