@@ -215,16 +215,19 @@ def hashed_components(df: DataFrame, key: str, text_col: str, buckets: int = SPA
 def _unrelated(questions: DataFrame, scores: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
     """Score 0 for the first ``k`` chunks that share no component with a question.
 
-    Only questions with fewer than ``k`` positive scores need them. Chunks are numbered, so the
-    ones without a score are the gaps in a question's short list of numbers."""
+    Only questions with fewer than ``k`` positive scores need them, so the scores of all others are
+    left out first. Chunks are numbered, and the ones without a score are the gaps between a
+    question's numbers in order. Scores can be negative and many, so they are never gathered in one row."""
     numbered = with_dense_rank(chunks, [F.col("chunk_id").asc()], "_at")
-    total = numbered.agg(F.count("*").alias("_total"))
-    seen = scores.join(numbered, "chunk_id").groupBy("question_id").agg(F.count_if(F.col("score") > 1e-12).alias("_good"), F.collect_list("_at").alias("_seen"))
-    short = questions.join(seen, "question_id", "left").where(F.coalesce("_good", F.lit(0)) < k).join(total)
-    known = F.coalesce("_seen", F.array().cast("array<long>"))
-    upto = F.least(F.col("_total"), F.size(known) + k).cast("long")
-    gaps = F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), upto), known), 1, k)
-    return short.where("_total > 0").select("question_id", F.explode(gaps).alias("_at")).join(numbered, "_at").select("question_id", "chunk_id", F.lit(0.0).alias("score"))
+    full = scores.where(F.col("score") > 1e-12).groupBy("question_id").agg(F.count("*").alias("_good")).where(F.col("_good") >= k)
+    short = questions.join(full, "question_id", "left_anti")
+    seen = scores.join(short, "question_id", "left_semi").join(numbered, "chunk_id").select("question_id", "_at")
+    behind_last = short.join(numbered.agg((F.count("*") + 1).alias("_at")))
+    in_order = Window.partitionBy("question_id").orderBy("_at")
+    edges = seen.union(behind_last).withColumn("_from", F.lag("_at", 1, 0).over(in_order) + 1).where("_from < _at")
+    gaps = edges.select("question_id", F.explode(F.sequence("_from", F.least(F.col("_at") - 1, F.col("_from") + k - 1))).alias("_at"))
+    first = gaps.withColumn("_nth", F.row_number().over(in_order)).where(F.col("_nth") <= k)
+    return first.join(numbered, "_at").select("question_id", "chunk_id", F.lit(0.0).alias("score"))
 
 
 def sparse_vector_topk(q_components: DataFrame, d_components: DataFrame, k: int | None = 5) -> DataFrame:

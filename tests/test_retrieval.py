@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from quarry.operators import grounding, retrieval
@@ -102,3 +104,17 @@ def test_every_question_gets_its_nearest_chunks(spark):
     for r in retrieval.sparse_vector_topk(*parts, 2).orderBy("question_id", "rank").collect():
         got.setdefault(r["question_id"], []).append(r["chunk_id"])
     assert got == {1: ["b", "a"], 2: ["a", "b"]}
+
+
+def test_nearest_chunks_are_filled_up_without_lists_of_all_scores(spark):
+    # Question 1 has enough related chunks, 2 has only opposite ones with gaps between them, 3 has none.
+    q = spark.createDataFrame([(1, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0)], "question_id long, dim int, v double")
+    rows = [(f"c{i:02}", 0, 1.0) for i in range(20)] + [(f"c{i:02}", 1, -0.5) for i in range(20) if i not in (3, 7, 8, 19)]
+    found = retrieval.sparse_vector_topk(q, spark.createDataFrame(rows, "chunk_id string, dim int, v double"), 3)
+    got = {}
+    for r in found.orderBy("question_id", "rank").collect():
+        got.setdefault(r["question_id"], []).append((r["chunk_id"], r["score"]))
+    assert got == {1: [("c00", 1.0), ("c01", 1.0), ("c02", 1.0)], 2: [("c03", 0.0), ("c07", 0.0), ("c08", 0.0)], 3: [("c00", 0.0), ("c01", 0.0), ("c02", 0.0)]}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        found.explain(True)
+    assert "collect_list" not in plan.getvalue()
