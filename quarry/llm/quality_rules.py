@@ -56,15 +56,15 @@ def ngram_counts(docs: DataFrame, name: str) -> DataFrame:
     return docs.select("text").mapInArrow(count, f"bucket long, {name} long").groupBy("bucket").agg(F.sum(name).alias(name))
 
 
-def fit(raw: DataFrame, trusted: DataFrame) -> np.ndarray:
+def fit(raw: DataFrame, *trusted: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each hashed n-gram, trusted texts against the raw corpus.
 
-    All rows of both count. Only the two fixed-size tables reach the driver. Without trusted
+    All rows of both count; the trusted ones can come in parts. Only the two fixed-size tables reach the driver. Without trusted
     texts every ratio is 0, which keeps all texts that pass the surface rules."""
     counts = np.zeros((2, BUCKETS))
-    for row, df in enumerate((raw, trusted)):
+    for row, df in [(0, raw), *((1, part) for part in trusted)]:
         for bucket, n in ngram_counts(df, "n").collect():
-            counts[row, bucket] = n
+            counts[row, bucket] += n
     if not counts[1].any():
         return np.zeros(BUCKETS)
     totals = counts.sum(axis=1, keepdims=True)

@@ -15,8 +15,8 @@ from quarry.sources.tables import read_table
 
 #: A rough size of texts in tokens, good enough for shares: UTF-8 bytes for one token.
 BYTES_PER_TOKEN = 4
-#: Labelled documents, at most, that stand for trusted text in the quality rules.
-TRUSTED_DOCUMENTS = 20_000
+#: Trusted documents whose ids go to every task at once.
+TRUSTED_DOCUMENTS = 1_000_000
 #: From this score on a document counts as good.
 GOOD_SCORE = 0.3
 
@@ -37,11 +37,12 @@ def corpus_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def quality_weights(docs: DataFrame, spark: SparkSession, root: str) -> np.ndarray:
     """N-gram ratios of documents that people marked as good against all documents.
 
-    The good ones are at most ``TRUSTED_DOCUMENTS``, chosen by a hash of their ids, so that
-    their ids can go to every task and no text is shuffled."""
-    marked = read_table(spark, root, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    return quality_rules.fit(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
+    All good ones count. Their ids go to every task in blocks of about ``TRUSTED_DOCUMENTS``, so
+    that no text is shuffled."""
+    good = read_table(spark, root, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    blocks = max(1, -(-good.count() // TRUSTED_DOCUMENTS))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    return quality_rules.fit(docs, *(docs.join(F.broadcast(good.where(block == i)), "doc_id", "left_semi") for i in range(blocks)))
 
 
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:

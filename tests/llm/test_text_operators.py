@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from quarry.llm import byte_pairs, chat, quality_rules, quality_votes, token_counts
+from quarry.llm import byte_pairs, chat, quality_rules, quality_votes, queries, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -80,3 +80,11 @@ def test_chat_examples(spark):
     assert all(r.formatted.count(chat.END) == n for r, n in zip(rows, (3, 5, 6))) and rows[2].formatted.startswith(rows[1].formatted)
     back = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.read_back(found).collect()}
     assert back == {1: (6, len(tricky) + 5), 2: (1, 0), None: (1, 0)}
+
+
+def test_all_trusted_documents_count(spark, docs, tmp_path, monkeypatch):
+    good = [5, 9, 12, 14, 18]
+    spark.createDataFrame([(i, 1) for i in good] + [(16, 0), (None, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(queries, "TRUSTED_DOCUMENTS", 2)
+    want = quality_rules.fit(docs, docs.where(docs.doc_id.isin(good)))
+    assert np.allclose(queries.quality_weights(docs, spark, str(tmp_path)), want)
