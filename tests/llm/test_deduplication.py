@@ -115,7 +115,9 @@ def test_suffix_order():
         assert order.tolist() == want and same.tolist() == [False, *(keys[a] == keys[b] for a, b in zip(want, want[1:]))]
 
 
-def test_repeated_words(docs, texts):
+@pytest.mark.parametrize("group_windows", [repeats.GROUP_WINDOWS, 64])
+def test_repeated_words(docs, texts, group_windows, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_WINDOWS", group_windows)
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     gone = _repeated_places(words, 20, True)
     got = repeated_words.remove_repeats(docs).collect()
