@@ -9,7 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import byte_pairs, mixing, quality_rules, quality_votes, repeated_bytes, repeated_words, token_counts, vector_search
+from quarry.llm import (
+    byte_pairs, lexical_search, mixing, packing, quality_rules, quality_votes, repeated_bytes, repeated_words, spelling, token_counts, vector_search,
+)
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.sources.tables import read_table
 
@@ -104,3 +106,20 @@ def mixed(docs: DataFrame) -> DataFrame:
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     """Probability and draw of every document towards flattened shares of source, language and topic."""
     return mixed(read_table(spark, root, "documents")).select("doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), "keep_probability", "sampled")
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every long word of the documents with the common word that it is a spelling of."""
+    return spelling.variants(spelling.count_words(documents(spark, root)))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where the tokens of every document lie in training sequences, with a checksum of each piece."""
+    encoded = packing.encode(documents(spark, root), _tokenizer("word_bpe_49k.json").read_text(), end=1)
+    pieces = packing.pack(encoded)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents whose words come closest to each benchmark item."""
+    return lexical_search.top_k(documents(spark, root), read_table(spark, root, "benchmark"))
