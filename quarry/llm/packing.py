@@ -7,8 +7,8 @@ tokens of all documents in this order are one long line, cut into sequences.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -26,11 +26,80 @@ DIMENSIONS, BITS = 6, 10
 #: Places of a hashed document vector.
 BUCKETS = 4096
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+#: Words given to the tokenizer at once.
+NEW_WORDS = 10_000
 
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Texts between white space, which the tokenizer drops; no token reaches across it.
-WORDS = re.compile(f"[^{_SPACE}]+")
+#: The tokenizer parts words into runs of letters (1) and of other signs (2), which it then merges. A digit, an apostrophe,
+#: ``<`` or a character beyond printable ASCII follows other rules, so words with one go to it whole, here as bytes 0xFF.
+_PARTS = arrays.WORD_CLASSES.copy()
+_PARTS[[c for c in range(0x21, 0x7F) if not chr(c).isalpha()]] = 2
+_PARTS[0xFF] = 3
+_WHOLE = np.array([c in b"0123456789'<" or c >= 0x7F or c < 0x20 and _PARTS[c] for c in range(256)], bool)
+
+
+class WordIds:
+    """Token ids of words, found by hash and kept in flat arrays.
+
+    ``spec`` is the content of a tokenizer file that ignores case and in which no token reaches across white space."""
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.clear()
+
+    def clear(self) -> None:
+        self.words, self.starts, self.sizes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def _learn(self, words: np.ndarray, texts: list[str], whole: np.ndarray) -> None:
+        """Keep the ids of new words; those that are one run need no more than the merges."""
+        found: list[list[int]] = [[]] * len(texts)
+        for i in np.flatnonzero(~whole).tolist():
+            found[i] = [t.id for t in self.tokenizer.model.tokenize(texts[i])]
+        rest = np.flatnonzero(whole).tolist()
+        for at in range(0, len(rest), NEW_WORDS):
+            part = rest[at : at + NEW_WORDS]
+            for i, encoded in zip(part, self.tokenizer.encode_batch_fast([texts[i] for i in part], add_special_tokens=False)):
+                found[i] = encoded.ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        order = np.argsort(words := np.concatenate([self.words, words]), kind="stable")
+        self.words, self.ids = words[order], np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and their number for each text."""
+        data, offsets = arrays.texts(texts)
+        starts, ends, _ = arrays.tokens(data, offsets)
+        odd = np.concatenate([[0], np.cumsum(_WHOLE[data])])
+        odd = odd[ends] > odd[starts]
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[starts[odd]] += 1
+        edges[ends[odd]] -= 1
+        whole = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+        starts, ends, rows = arrays.tokens(np.where(whole, np.uint8(0xFF), data), offsets, _PARTS)
+        data = np.where(whole, data, arrays.LOWER[data])
+        hashes = arrays.range_hashes(arrays.prefix_hashes(data), starts, ends)
+        words, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(words, self.words, assume_unique=True)
+        if new.any():
+            text, first = data.tobytes(), first[new]
+            self._learn(words[new], [text[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())], whole[starts[first]])
+        at = np.searchsorted(self.words, words)[place]
+        sizes = self.sizes[at]
+        ids = self.ids[np.repeat(self.starts[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+        if len(self.words) > REMEMBERED_WORDS:
+            self.clear()
+        return ids, np.bincount(rows, sizes, len(texts)).astype(np.int64)
+
+
+@lru_cache(1)
+def _word_ids(spec: str) -> WordIds:
+    """One table of words for all tasks that a Python worker runs."""
+    return WordIds(spec)
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -74,28 +143,18 @@ def curve_keys(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def encode(docs: DataFrame, spec: str, end: int) -> DataFrame:
     """Token ids of every text and its place on the curve: ``doc_id``, ``ids``, ``doc_tokens``, ``curve``.
 
-    ``spec`` is the content of a tokenizer file whose words end at white space. ``ids`` are little-endian
-    32-bit integers, with ``end`` after each document; null and empty texts have only that one."""
+    ``spec`` is a tokenizer as ``WordIds`` takes it. ``ids`` are little-endian 32-bit integers, with ``end``
+    after each document; null and empty texts have only that one."""
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[str, bytes] = {}
-        last = np.array([end], "<u4").tobytes()
+        words = _word_ids(shared.value)
         for batch in arrays.slices(batches):
-            texts = [WORDS.findall(t or "") for t in batch.column("text").to_pylist()]
-            new = list(set(chain.from_iterable(texts)) - known.keys())
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)))
-            ids = [b"".join([*map(known.__getitem__, words), last]) for words in texts]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            keys = curve_keys(np.frombuffer(b"".join(ids), "<u4"), sizes)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(sizes), pa.array(keys)], names=["doc_id", "ids", "doc_tokens", "curve"])
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
+            ids, sizes = words.encode(batch.column("text"))
+            ids, sizes = np.insert(ids, np.cumsum(sizes), end), sizes + 1
+            bounds = np.concatenate([[0], 4 * np.cumsum(sizes)])
+            texts = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, pa.array(sizes), pa.array(curve_keys(ids, sizes))], names=["doc_id", "ids", "doc_tokens", "curve"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, doc_tokens long, curve long")
 
