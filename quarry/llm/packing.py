@@ -7,13 +7,15 @@ tokens of all documents in this order are one long line, cut into sequences.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import arrays
@@ -21,12 +23,14 @@ from quarry.session import work_folder
 
 #: Tokens of a sequence, a power of two.
 SEQUENCE = 2048
-#: Dimensions of the space that the curve fills, and bits of each; together at most 63.
-DIMENSIONS, BITS = 6, 10
+#: Dimensions of the space that the curve fills, bits of each, and bits that part documents at one place. A double holds them all.
+DIMENSIONS, BITS, TIE_BITS = 6, 6, 16
 #: Places of a hashed document vector.
 BUCKETS = 4096
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Stretches of the curve for each task that packs them.
+STRETCHES = 4
+#: Words whose ids a worker remembers.
+REMEMBERED_WORDS = 600_000
 #: Words given to the tokenizer at once.
 NEW_WORDS = 10_000
 
@@ -159,15 +163,6 @@ def encode(docs: DataFrame, spec: str, end: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, doc_tokens long, curve long")
 
 
-def _running_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the tokens before each document within its partition."""
-    before = 0
-    for batch in batches:
-        sizes = batch.column("doc_tokens").to_numpy()
-        yield batch.append_column("place", pa.array(before + np.cumsum(sizes) - sizes))
-        before += int(sizes.sum())
-
-
 def sequence_starts(total: int, sequence: int = SEQUENCE) -> np.ndarray:
     """Starts of the sequences that hold the last tokens of a line of ``total``, and its end.
 
@@ -182,42 +177,60 @@ def pack(encoded: DataFrame, sequence: int = SEQUENCE) -> DataFrame:
 
     ``encoded`` comes from ``encode``. Returns for each piece ``doc_id``, ``start`` (tokens of its document
     before it), ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset`` (tokens of its sequence
-    before it). A document is cut where a sequence ends. Documents with equal places on the curve are in
-    order of ``doc_id``. Without documents the result is empty."""
+    before it). A document is cut where a sequence ends. Without documents the result is empty."""
     spark = encoded.sparkSession
     folder = work_folder(spark, "packing")
-    ordered = encoded.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
-    # Written, since a lost executor could otherwise deal the documents out anew.
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_running_starts, f"{fields}, part int, place long").write.parquet(folder)
-    placed = spark.read.parquet(folder)
-    parts = placed.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))  # a row for each partition
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"), "tokens")
-    last = sequence_starts(parts.agg(F.sum("tokens")).first()[0] or 0, sequence)
+    # Copies share their place on the curve; their ids part them, so that many copies are more than one stretch.
+    placed = encoded.withColumn("curve", F.shiftleft("curve", TIE_BITS) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)))
+    placed.write.option("compression", "zstd").parquet(folder)
+    table = spark.read.schema(placed.schema).parquet(folder)
+    # Stretches of the curve with about as many documents each; a task may get several.
+    n = STRETCHES * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted({0.0, *table.approxQuantile("curve", [i / n for i in range(1, n)], 0.25 / n)})
+    table = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="curve", outputCol="stretch").transform(table)
+    tokens = np.zeros(len(bounds) + 2, np.int64)
+    for row in table.groupBy("stretch").agg(F.sum("doc_tokens").alias("tokens")).collect():
+        tokens[int(row.stretch) + 1] = row.tokens
+    before = np.cumsum(tokens)
+    last = sequence_starts(int(before[-1]), sequence)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            firsts, sizes = batch.column("place").to_numpy(), batch.column("doc_tokens").to_numpy()
-            rows, starts, ends = [], [], []
-            for row, (first, size) in enumerate(zip(firsts.tolist(), sizes.tolist())):
-                cuts = np.arange(-(-(first + 1) // sequence) * sequence, min(first + size, int(last[0]) + 1), sequence)
-                cuts = np.unique(np.concatenate([[first], cuts, last[(last > first) & (last < first + size)], [first + size]]))
-                rows += [row] * (len(cuts) - 1)
-                starts.append(cuts[:-1])
-                ends.append(cuts[1:])
-            if not rows:
-                continue
-            rows, starts, ends = np.array(rows), np.concatenate(starts), np.concatenate(ends)
-            tail = np.searchsorted(last, starts, "right") - 1
-            begin = np.where(tail < 0, starts // sequence * sequence, last[tail])
-            texts = batch.column("ids").to_pylist()
-            pieces = [texts[r][4 * a : 4 * b] for r, a, b in zip(rows.tolist(), (starts - firsts[rows]).tolist(), (ends - firsts[rows]).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array(starts - firsts[rows]), pa.array(ends - starts), pa.array(pieces, pa.binary()),
-                 pa.array(sizes[rows]), pa.array(starts // sequence + np.maximum(tail, 0)), pa.array(starts - begin)],
-                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-            )
-
-    found = placed.join(parts.select("part", "before"), "part").select("doc_id", "ids", "doc_tokens", (F.col("place") + F.col("before")).alias("place"))
-    return found.mapInArrow(cut, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+        stretch, place = -1, 0
+        for batch in arrays.slices(batches, "ids"):
+            sizes, stretches = batch.column("doc_tokens").to_numpy(), batch.column("stretch").to_numpy().astype(np.int64)
+            # Places count on from the document before, or from the start of a new stretch.
+            heads = np.flatnonzero(np.diff(stretches, prepend=stretch))
+            running = np.cumsum(sizes) - sizes
+            shift = np.full(len(sizes), place)
+            for head in heads.tolist():
+                shift[head:] = before[stretches[head]] - running[head]
+            firsts = running + shift
+            stretch, place = int(stretches[-1]), int(firsts[-1] + sizes[-1])
+            yield _pieces(batch, firsts, sizes, last, sequence)
+
+    ordered = table.repartition("stretch").sortWithinPartitions("stretch", "curve", "doc_id")
+    return ordered.mapInArrow(cut, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+
+
+def _pieces(batch: pa.RecordBatch, firsts: np.ndarray, sizes: np.ndarray, last: np.ndarray, sequence: int) -> pa.RecordBatch:
+    """Cut documents that begin at ``firsts`` of the line where a sequence ends; ``last`` are the starts of the last ones."""
+    inner = (firsts + sizes - 1) // sequence - firsts // sequence  # whole multiples of a sequence inside each document
+    rows = np.repeat(np.arange(len(firsts)), inner)
+    cuts = (firsts[rows] // sequence + 1 + np.arange(len(rows)) - np.repeat(np.cumsum(inner) - inner, inner)) * sequence
+    extra = last[last % sequence > 0]
+    holders = np.searchsorted(np.append(firsts, firsts[-1] + sizes[-1]), extra, "right") - 1 if len(extra) else extra
+    held = [(h, e) for h, e in zip(holders.tolist(), extra.tolist()) if 0 <= h < len(firsts) and firsts[h] < e < firsts[h] + sizes[h]]
+    rows = np.concatenate([np.arange(len(firsts)), rows, np.array([h for h, _ in held], np.int64)])
+    starts = np.concatenate([firsts, cuts, np.array([e for _, e in held], np.int64)])
+    order = np.lexsort((starts, rows))
+    rows, starts = rows[order], starts[order]
+    ends = np.where(np.append(rows[1:] == rows[:-1], False), np.append(starts[1:], 0), firsts[rows] + sizes[rows])
+    tail = np.searchsorted(last, starts, "right") - 1
+    begin = np.where(tail < 0, starts // sequence * sequence, last[tail])
+    texts = batch.column("ids").to_pylist()
+    pieces = [texts[r][4 * a : 4 * b] for r, a, b in zip(rows.tolist(), (starts - firsts[rows]).tolist(), (ends - firsts[rows]).tolist())]
+    return pa.RecordBatch.from_arrays(
+        [batch.column("doc_id").take(pa.array(rows)), pa.array(starts - firsts[rows]), pa.array(ends - starts), pa.array(pieces, pa.binary()),
+         pa.array(sizes[rows]), pa.array(starts // sequence + np.maximum(tail, 0)), pa.array(starts - begin)],
+        names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+    )
