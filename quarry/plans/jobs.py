@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import parse_load_date
+from quarry.operators import block_search
 from quarry.operators import conversations as conv
 from quarry.operators import curate, grounding, linking, mart, quality, reports, requests, retrieval
 from quarry.session import work_folder
@@ -547,7 +548,10 @@ def questions_valid(spark, root) -> DataFrame:
 
 
 def keyword_hits(spark, root, k: int | None = TOP_K) -> DataFrame:
-    return retrieval.keyword_topk(questions_valid(spark, root), retrieval.term_postings(chunk_index(spark, root)), k)
+    """The ``k`` best chunks per question by their words, or all that share a word with it."""
+    if k is None:
+        return retrieval.keyword_topk(questions_valid(spark, root), retrieval.term_postings(chunk_index(spark, root)), None)
+    return block_search.keyword_topk(questions_valid(spark, root), block_search.searchable_chunks(chunk_index(spark, root)), k)
 
 
 def keyword_topk(spark, root):
@@ -583,6 +587,12 @@ def approximate_vector_topk(spark, root):
     return retrieval.approximate_vector_topk(q, idx, TOP_K)
 
 
+def hybrid_search(questions: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Hybrid hits of valid ``questions`` with a ``vector`` among ``chunks`` of the index with an ``embedding``."""
+    hits = block_search.hybrid_topk(questions, block_search.searchable_chunks(chunks, F.col("embedding")), TOP_K)
+    return hits.select("question_id", "rank", "chunk_id", "score")
+
+
 def hybrid_topk(spark, root):
     kw = keyword_hits(spark, root, None)
     vec = sparse_hits(spark, root, None)
