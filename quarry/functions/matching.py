@@ -1,52 +1,60 @@
 """Dictionary matching of terms inside texts, as equi-joins.
 
 A "text contains term" theta join compares every text with every term. Here each term is keyed
-by its first ``q`` characters (fewer when it is shorter) and each text is cut into the short
-grams starting at every character; an equi-join on the gram finds candidate positions and a
-substring comparison confirms them. Work grows with the text length times the few terms that
-share a prefix, never with texts times terms. Adaptive execution broadcasts the dictionary when
-it is small and splits hot grams when it is not.
+by the gram (a few characters in a row) inside it that the fewest terms have, and by its offset.
+Names made of the same words thus part where those words meet. Each text is cut into grams of the
+same few lengths; an equi-join on the gram finds candidate places and a substring comparison
+confirms them. Adaptive execution broadcasts the dictionary when it is small and splits hot grams
+when it is not.
 
 The greedy longest-first selection is then a fold over each text's candidate spans.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def text_grams(texts: DataFrame, text_col: str, min_len: int, q: int) -> DataFrame:
-    """One row per (text, start position, gram) for gram lengths ``min_len``..``q``.
+#: Lengths of the grams that key terms. A term has the longest that fits into it.
+GRAM_LENGTHS = [1, 2, 3, 6]
 
-    ``pos`` is 1-based. Empty texts give no rows."""
-    t = F.col(text_col)
-    n = F.length(t)
-    lengths = F.sequence(F.lit(min_len), F.lit(q))
-    per_pos = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda p: F.transform(
-            F.filter(lengths, lambda ln: p + ln - 1 <= n),
-            lambda ln: F.struct(p.alias("pos"), F.substring(t, p, ln).alias("gram")),
-        ),
+
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """Structs of 1-based ``pos`` and ``gram`` for every place in a non-empty text where one of the lengths fits."""
+    n = F.length(text)
+    of_length = lambda size: F.transform(
+        F.when(n >= size, F.sequence(F.lit(1), n - size + 1)).otherwise(F.array().cast("array<int>")),
+        lambda p: F.struct(p.alias("pos"), F.substring(text, p, F.lit(size)).alias("gram")),
     )
-    return texts.where(n > 0).select("*", F.inline(F.flatten(per_pos)))
+    return F.concat(*map(of_length, lengths))
+
 
+def rarest_gram(terms: DataFrame, term_col: str, lengths: list[int]) -> DataFrame:
+    """``terms`` with ``gram``, the one inside the term that the fewest terms have, and its 1-based ``offset``."""
+    term = F.col(term_col)
+    size = F.length(term)
+    own = F.when(size < lengths[0], F.array().cast("array<struct<pos:int,gram:string>>"))
+    for shorter, longer in zip(lengths, [*lengths[1:], None]):
+        own = own.when(size < longer, _grams(term, [shorter])) if longer else own.otherwise(_grams(term, [shorter]))
+    parts = terms.select("*", F.inline(own)).withColumn("_held", F.count("*").over(Window.partitionBy("gram")))
+    rarest = parts.groupBy(*terms.columns).agg(F.min(F.struct("_held", "pos", "gram")).alias("_rarest"))
+    return rarest.select(*terms.columns, F.col("_rarest.gram").alias("gram"), F.col("_rarest.pos").alias("offset"))
 
-def occurrences(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str, q: int = 3, min_len: int = 1) -> DataFrame:
+
+def occurrences(texts: DataFrame, text_col: str, terms: DataFrame, term_col: str, min_len: int = 1) -> DataFrame:
     """Every occurrence of every term in every text.
 
     Returns the columns of both inputs plus ``pos`` (1-based start) and ``term_len``. Terms
-    shorter than ``min_len`` are ignored. Overlapping occurrences are all reported.
+    shorter than ``min_len`` are ignored and equal rows of ``terms`` count once. Overlapping occurrences are all reported.
     """
-    keyed = (
-        terms.where(F.length(term_col) >= min_len)
-        .withColumn("term_len", F.length(term_col))
-        .withColumn("gram", F.substring(F.col(term_col), 1, F.least(F.col("term_len"), F.lit(q))))
-    )
-    grams = text_grams(texts, text_col, min_len, q)
-    joined = grams.join(keyed, "gram").drop("gram")
-    return joined.where(F.substring(F.col(text_col), F.col("pos"), F.col("term_len")) == F.col(term_col))
+    shortest = max(n for n in GRAM_LENGTHS if n <= min_len)
+    lengths = [n for n in GRAM_LENGTHS if n >= shortest]
+    keyed = rarest_gram(terms.where(F.length(term_col) >= min_len), term_col, lengths).withColumn("term_len", F.length(term_col))
+    grams = texts.where(F.length(text_col) > 0).select("*", F.inline(_grams(F.col(text_col), lengths)))
+    start = F.col("pos") - F.col("offset") + 1
+    joined = grams.join(keyed, "gram").where((start >= 1) & (F.substring(F.col(text_col), start, F.col("term_len")) == F.col(term_col)))
+    return joined.withColumn("pos", start).drop("gram", "offset")
 
 
 _FOLD = """

@@ -56,7 +56,7 @@ def domain_terms(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
 def domain_term_hit(questions: DataFrame, terms: DataFrame) -> DataFrame:
     """Whether each question contains an authoritative term as a substring."""
     q = questions.select("question_id", normalize_text("question").alias("text"))
-    hits = occurrences(q, "text", terms, "term", q=MIN_TERM_CHARS, min_len=MIN_TERM_CHARS).select("question_id").distinct()
+    hits = occurrences(q, "text", terms, "term", min_len=MIN_TERM_CHARS).select("question_id").distinct()
     return questions.select("question_id").join(hits.withColumn("term_hit", F.lit(True)), "question_id", "left").select(
         "question_id", F.coalesce("term_hit", F.lit(False)).alias("term_hit")
     )

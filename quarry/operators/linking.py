@@ -94,8 +94,8 @@ def fuzzy_alias_matches(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     s95 = items.where(F.col("sk") != "").join(cat, F.col("sk") == F.col("c_sem")).select("alias", "name", F.lit(95).alias("score"))
     long_hints = items.where((F.col("kind") == "hint") & (F.length("sk") >= 4)).select("alias", "sk").distinct()
     named = cat.where(F.col("c_sem") != "")
-    in_name = occurrences(named, "c_sem", long_hints, "sk", q=4, min_len=4).select("alias", "name")
-    in_hint = occurrences(long_hints, "sk", named, "c_sem", q=3, min_len=1).select("alias", "name")
+    in_name = occurrences(named, "c_sem", long_hints, "sk", min_len=4).select("alias", "name")
+    in_hint = occurrences(long_hints, "sk", named, "c_sem", min_len=1).select("alias", "name")
     s80 = in_name.unionByName(in_hint).distinct().withColumn("score", F.lit(80))
     scored = s100.unionByName(s95).unionByName(s80).groupBy("alias", "name").agg(F.max("score").alias("score"))
 
@@ -214,7 +214,7 @@ def match_texts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     ``terms`` has ``term, technology_id, canonical_name``. Returns ``text, mention_no,
     technology_id, canonical_name, position`` (0-based), one row per kept mention."""
     t = terms.select("term", "technology_id", "canonical_name").where(F.length("term") >= 1)
-    occ = occurrences(texts.select("text").distinct(), "text", t, "term", q=3, min_len=2)
+    occ = occurrences(texts.select("text").distinct(), "text", t, "term", min_len=2)
     cand = F.struct(
         (-F.col("term_len")).alias("neg_len"),
         F.col("term").alias("k1"),
@@ -371,7 +371,7 @@ def flow_pattern_profile(flow_cells: DataFrame, catalog: DataFrame) -> DataFrame
     frags = flow_cells.select(squish("flow_fragment_raw").alias("flow")).where(F.col("flow") != "").distinct()
     names = catalog.select(F.lower("technology_name").alias("term"), "technology_id").where(F.length("term") >= 1)
     texts = frags.select(F.col("flow"), F.lower("flow").alias("text"))
-    occ = occurrences(texts.select("text").distinct(), "text", names, "term", q=3, min_len=1)
+    occ = occurrences(texts.select("text").distinct(), "text", names, "term", min_len=1)
     first = occ.groupBy("text", "term", "technology_id").agg(F.min("pos").alias("pos"), F.first("term_len").alias("term_len"))
     cand = F.struct(
         (-F.col("term_len")).alias("neg_len"),

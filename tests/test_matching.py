@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from quarry.functions import matching
 from quarry.functions.ids import stable_ids
 from quarry.operators import linking
 from quarry.plans import jobs
@@ -59,3 +62,20 @@ def test_dense_ids_past_9999(spark):
     ided = stable_ids(names, "technology_id", "T", [F.col("n").asc()]).collect()
     ids = sorted(ided, key=lambda r: r["n"])
     assert [r["technology_id"] for r in ids] == [f"T{i:04d}" for i in range(1, 12346)]
+
+
+def test_every_occurrence_is_found_from_few_candidates(spark):
+    # Made-up names that share their words, so that only the places where the words meet tell them apart.
+    rng = random.Random(6)
+    makers, products = ["kestro", "vanta", "morv", "süd", "한빛"], ["search", "queue", "mesh", "lake", "a", "qu"]
+    terms = sorted({f"{a} {b}" for a in makers for b in products} | {"c", "c#", "aaa", "aaaa", "search", "a a"})
+    texts = [" ".join(rng.choice([*makers, *products, "c#", "aaaaa"]) for _ in range(rng.randint(0, 12))) for _ in range(200)] + [""]
+    texts = sorted(set(texts))
+    want = {(text, term, at + 1) for text in texts for term in terms for at in range(len(text)) if text.startswith(term, at)}
+    text_table = spark.createDataFrame([(t,) for t in texts], "text string")
+    term_table = spark.createDataFrame([(t,) for t in terms], "term string")
+    for least in (1, 2, 4):
+        got = matching.occurrences(text_table, "text", term_table, "term", min_len=least)
+        assert sorted(tuple(r) for r in got.select("text", "term", "pos").collect()) == sorted(w for w in want if len(w[1]) >= least)
+    grams = {r.term: r.gram for r in matching.rarest_gram(term_table, "term", [1, 2, 3, 6]).collect()}
+    assert len({grams[f"{a} search"] for a in makers}) == len(makers)
