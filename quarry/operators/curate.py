@@ -204,6 +204,22 @@ def technology_explorer(catalog: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def evidence_slice(explorer: DataFrame, claims: DataFrame, sources: DataFrame | None = None, evidence_types: list[str] | None = None) -> DataFrame:
+    """Explorer rows that claims from the given sources and of the given evidence types back, with
+    the number of these claims and of their sources.
+
+    Source and evidence must hold for one and the same claim. ``sources`` has a ``source_id``; without it, or
+    without ``evidence_types``, all count."""
+    if sources is not None:
+        claims = claims.join(sources.select("source_id").distinct(), "source_id", "left_semi")
+    if evidence_types:
+        claims = claims.where(F.col("evidence_type").isin(evidence_types))
+    backed = claims.groupBy("technology_name").agg(F.count("*").alias("claims"), F.countDistinct("source_id").alias("sources"))
+    return explorer.join(backed, "technology_name").select(
+        "technology_key", "technology_id", "technology_name", "category_name", "architecture_layer", "claims", "sources",
+    )
+
+
 def catalog_slice(explorer: DataFrame, categories: list[str] | None, layers: list[str] | None) -> DataFrame:
     """Rows whose category and layer are in the given lists; an empty list does not filter."""
     out = explorer

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import stable_ids
-from quarry.operators import curate, quality, retrieval
+from quarry.operators import curate, quality
+from quarry.plans.indexing import load_index
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
 
@@ -65,16 +66,16 @@ def source_hashes(docs: DataFrame) -> DataFrame:
 
 
 def write_extracts(docs: DataFrame, out: str) -> DataFrame:
-    """Write the extracts, the rejected documents and the manifest of the run.
+    """Write the extracts, the rejected documents and the manifests of the run.
 
-    The manifest, also written as JSON, has one row per extract: its rows, the documents with a row
+    ``document_manifest`` reads what became of each document. The manifest returned, also written as JSON, has one row per extract: its rows, the documents with a row
     in it, the SHA-256 of each file and whether all sources had the same content before and
     after the run."""
     spark = docs.sparkSession
     files.table_overwrite(source_hashes(docs), f"{out}/source_hashes")
     parsed = markdown.parse_documents(docs)
     files.table_overwrite(markdown.rejected_documents(parsed), f"{out}/rejected_documents")
-    files.table_overwrite(quality.run_manifest(parsed), f"{out}/manifest_documents")
+    quality.run_manifest(parsed).write.json(f"{out}/manifest_documents")
     outputs = []
     for name, df in extracts(parsed).items():
         files.table_overwrite(df, f"{out}/{name}")
@@ -90,13 +91,19 @@ def write_extracts(docs: DataFrame, out: str) -> DataFrame:
     return spark.read.schema("entity string, rows long, documents long, file_sha256 array<string>, source_unchanged boolean").json(f"{out}/manifest")
 
 
-def document_pipeline(spark: SparkSession, root: str) -> DataFrame:
-    """Extract documents, curate their claims, map layers, build chunks and load the index."""
+def document_manifest(spark: SparkSession, out: str) -> DataFrame:
+    """One row per source document of a run: its hash, rows, and whether and why it was rejected."""
+    fields = "doc_id long, source_id string, source_sha256 string, status string, reason string, table_rows long, claims long, fragments long"
+    return spark.read.schema(fields).json(f"{out}/manifest_documents")
+
+
+def document_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Extract documents, curate their claims, map layers, build chunks and load the index.
+
+    Extracts are written under ``out`` and the index under ``out/index``; returns the indexed chunks."""
     t = Tables(spark, root)
-    parsed = markdown.parse_documents(t.source_docs)
-    claims = markdown.claim_items(markdown.table_rows(parsed))
-    s = curate.curate_silver(claims, t.term_aliases)
-    dim = curate.technology_dimension(s)
+    write_extracts(t.source_docs, out)
+    claims = spark.read.parquet(f"{out}/technology")
+    dim = curate.technology_dimension(curate.curate_silver(claims, t.term_aliases))
     chunks = curate.technology_chunks(dim, t.layer_rules)
-    records = chunks.withColumn("exported_at", F.current_timestamp()).withColumn("line_id", F.lit(0).cast("long"))
-    return retrieval.build_index(records)
+    return load_index(spark, chunks.withColumn("exported_at", F.current_timestamp()).withColumn("line_id", F.lit(0).cast("long")), f"{out}/index")

@@ -12,10 +12,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.ids import with_dense_rank
 from quarry.functions.text import parse_load_date
 from quarry.operators import block_search
 from quarry.operators import conversations as conv
-from quarry.operators import curate, grounding, linking, mart, quality, reports, requests, retrieval
+from quarry.operators import curate, flow_graph, grounding, linking, mart, quality, reports, requests, retrieval
 from quarry.session import work_folder
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
@@ -174,6 +175,13 @@ def explorer(spark, root) -> DataFrame:
     return curate.technology_explorer(t.tech_catalog, t.layer_rules)
 
 
+def evidence_slice(spark, root):
+    """Technologies that direct evidence backs in every second source."""
+    claims = silver(spark, root)
+    ranked = with_dense_rank(claims.select("source_id").distinct(), [F.col("source_id").asc()], "place")
+    return curate.evidence_slice(explorer(spark, root), claims, ranked.where("place % 2 = 1"), ["DIRECT"])
+
+
 def technology_explorer(spark, root):
     return explorer(spark, root)
 
@@ -292,7 +300,12 @@ def quarantined_usecases(spark, root):
 
 
 def run_manifest(spark, root):
-    return quality.run_manifest(parsed_documents(spark, root))
+    """What became of each document in an extraction run, as the run recorded it beside its extracts."""
+    from quarry.plans.extraction import document_manifest, write_extracts
+
+    out = work_folder(spark, "extraction")
+    write_extracts(_t(spark, root).source_docs, out)
+    return document_manifest(spark, out)
 
 
 def claim_source_lines(spark, root):
@@ -318,7 +331,7 @@ def document_to_chunks_end_to_end(spark, root):
     """Documents to extracts to silver to chunks to the search index, in one application."""
     from quarry.plans.extraction import document_pipeline
 
-    return document_pipeline(spark, root)
+    return document_pipeline(spark, root, work_folder(spark, "documents-to-index"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -399,6 +412,11 @@ def validated_relation_edges(spark, root):
     return validated_edges(spark, root)
 
 
+def technology_flow_rank(spark, root):
+    """Weight of every catalog technology in the flow graph."""
+    return flow_graph.flow_rank(_t(spark, root).tech_catalog, validated_edges(spark, root))
+
+
 def link_flow_relations(spark, root):
     """The multi-hop linking job; see ``quarry.plans.linking_job``."""
     from quarry.plans.linking_job import run_linking

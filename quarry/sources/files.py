@@ -128,9 +128,10 @@ def _csv_writer(df: DataFrame):
 
 
 def write_snapshot_csv(df: DataFrame, path: str) -> None:
-    """One ordered CSV file: header, null as an empty field, lower-case booleans, ISO-8601 UTC
-    timestamps. Report snapshots are small, so one file keeps the stated row order."""
-    _csv_writer(df.coalesce(1)).csv(path)
+    """Ordered CSV files: header, null as an empty field, lower-case booleans, ISO-8601 UTC
+    timestamps. A sorted report keeps its order over the files as their names are sorted, so that a long one needs
+    no single task."""
+    _csv_writer(df).csv(path)
 
 
 def publish_snapshots(spark: SparkSession, root: str, reports: dict[str, DataFrame], version: str | None = None) -> str:

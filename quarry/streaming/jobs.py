@@ -61,6 +61,27 @@ def current_sessions(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("session_id", "s.user_id", "s.channel", "s.created_at", "s.updated_at")
 
 
+def session_exchange_stream(spark: SparkSession, source: str, checkpoint: str, out: str, schema: T.StructType, run: str,
+                            files_per_batch: int = 1, timeout: float | None = None) -> None:
+    """Note which exchanges a run of the session stream processed, under the name ``run``.
+
+    A replayed micro-batch overwrites its own folder, so a restart shows neither gaps nor repeats."""
+    stream = requests.parse_exchanges_stream(_reader(spark, source, schema, files_per_batch)).where(F.col("is_logged"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        noted = batch.dropDuplicates(["exchange_id"]).withColumn("run", F.lit(run)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        noted.write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+
+    events = conv.session_events(stream).select("session_id", "exchange_id")
+    _run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start(), timeout)
+
+
+def exchanges_per_run(spark: SparkSession, out: str, runs: list[str]) -> DataFrame:
+    """Exchanges of each session by the run that first processed them, a column per run."""
+    first = spark.read.parquet(out).groupBy("session_id", "exchange_id").agg(F.min_by("run", "batch_id").alias("run"))
+    return first.groupBy("session_id").agg(*(F.count_if(F.col("run") == run).alias(run) for run in runs))
+
+
 # ---------------------------------------------------------------------------------------------
 # Request log
 
@@ -109,13 +130,13 @@ def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFram
 
 
 def snapshot_refresh_stream(spark: SparkSession, source: str, checkpoint: str, out: str, schema: T.StructType,
-                            static_reports=None, files_per_batch: int = 1, timeout: float | None = None) -> None:
+                            other_reports=None, files_per_batch: int = 1, timeout: float | None = None) -> None:
     """Refresh the report snapshots whenever request rows arrive.
 
     Each micro-batch that adds rows (1) stores its rows under its batch id, (2) adds its partial
     KPI sums to the state of the previous batch, giving exact running KPIs at the cost of the
     batch alone, and (3) writes a complete snapshot version named by its batch id (KPIs,
-    request detail and the static reports) and publishes it. A replayed batch id recomputes the
+    request detail and the reports that ``other_reports`` makes of the session and all requests so far) and publishes it. A replayed batch id recomputes the
     same state and rewrites the same version."""
     stream = _reader(spark, source, schema, files_per_batch)
     base = out.rstrip("/")
@@ -148,8 +169,8 @@ def snapshot_refresh_stream(spark: SparkSession, source: str, checkpoint: str, o
         )
         rows = spark.read.parquet(mirror).where(F.col("batch_id") <= batch_id).drop("batch_id")
         reports = {"kpis": row, "request_detail": mart.request_detail(rows)}
-        if static_reports is not None:
-            reports.update(static_reports(spark))
+        if other_reports is not None:
+            reports.update(other_reports(spark, rows))
         files.publish_snapshots(spark, out, reports, version=f"{batch_id:012d}")
 
     q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
