@@ -31,7 +31,8 @@ def flow_rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while (state.agg(F.sum("got")).first()[0] or 0) * DAMPING / (1 - DAMPING) > TOLERANCE:
         for _ in range(STEPS):
             passed = F.col("got") * F.col("share")
-            state = state.join(routes, "node").groupBy(F.col("to").alias("node")).agg(
+            # Merged, since each broadcast of a step would stay in the driver until the job ends.
+            state = state.join(routes.hint("merge"), "node").groupBy(F.col("to").alias("node")).agg(
                 F.coalesce(F.sum(passed), F.lit(0.0)).alias("got"), F.sum(F.when(F.col("share").isNull(), F.col("weight")).otherwise(passed)).alias("weight"),
             )
         state = freeze(state)
