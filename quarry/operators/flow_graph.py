@@ -11,7 +11,7 @@ DAMPING = 0.85
 #: Largest relative error of a weight.
 TOLERANCE = 5e-4
 #: Steps along the edges between two looks at what is still on its way.
-STEPS = 8
+STEPS = 4
 
 
 def flow_rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:

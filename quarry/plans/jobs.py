@@ -17,7 +17,7 @@ from quarry.functions.text import parse_load_date
 from quarry.operators import block_search
 from quarry.operators import conversations as conv
 from quarry.operators import curate, flow_graph, grounding, linking, mart, quality, reports, requests, retrieval
-from quarry.session import work_folder
+from quarry.session import freeze, work_folder
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
 
@@ -372,7 +372,8 @@ def catalog_semantic_keys(spark, root):
 
 
 def dictionary(spark, root) -> DataFrame:
-    return linking.term_dictionary(_t(spark, root).tech_catalog, alias_table(spark, root))
+    """The matching dictionary, settled once, so that jobs that match texts don't plan and run alias discovery again."""
+    return freeze(linking.term_dictionary(_t(spark, root).tech_catalog, alias_table(spark, root)))
 
 
 def term_dictionary(spark, root):
@@ -392,7 +393,7 @@ def stage_mentions(spark, root):
 
 
 def candidate_edges(spark, root) -> DataFrame:
-    return linking.flow_edges(mentions(spark, root))
+    return linking.flow_edges(freeze(mentions(spark, root)))
 
 
 def flow_relation_edges(spark, root):
