@@ -89,7 +89,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, keep_first: bool = Fal
     Each byte goes that lies in a string of ``length`` bytes which also starts anywhere else,
     in the same document or another; ``keep_first`` spares the first place of each string by
     ``doc_id`` and position. Strings never cross documents and are judged on the input. A null text
-    is empty. A row with a null ``doc_id`` loses nothing. Cuts can fall inside a character;
+    is empty. Rows with a null ``doc_id`` come first. Cuts can fall inside a character;
     with ``whole_characters`` a character of which any byte stays is kept whole."""
 
     def repeating(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> np.ndarray:

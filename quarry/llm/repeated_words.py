@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, words: int = WORDS) -> DataFrame:
     Each word goes that lies in a passage of ``words`` words which also starts earlier: in a
     document of smaller ``doc_id``, or further up in the same one. Words are runs without white
     space and compare unchanged; passages never cross documents and are judged on the input. A null text
-    has no words. A row with a null ``doc_id`` loses nothing and comes before all others."""
+    has no words. Rows with a null ``doc_id`` come before all others."""
     symbols = repeats.Symbols(word_codes, arrays.prefix_sums, np.uint64, words, min(4, words))
     spans = repeats.with_repeats(docs, symbols, lambda codes, bounds, starts: parse(codes, bounds, starts, words), keep_first=True)
     added = ["kept", "n_words", "n_removed"]

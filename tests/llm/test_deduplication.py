@@ -76,27 +76,45 @@ def test_repeated_bytes(docs, texts, keep_first, group_windows, monkeypatch):
         assert bytes(r.kept) == np.frombuffer(data[r.doc_id], np.uint8)[~g].tobytes()
 
 
-def test_shares_of_a_common_phrase_hold_their_own_windows_only(spark, monkeypatch):
-    # Made-up texts: one phrase in ever new surroundings.
+@pytest.mark.parametrize("copies", [50, 800])
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_notice_on_very_many_pages(spark, monkeypatch, copies, keep_first):
+    # Made-up texts: one notice of 260 bytes in ever new surroundings.
     monkeypatch.setattr(repeats, "GROUP_WINDOWS", 500)
     rng = np.random.default_rng(3)
     letters = lambda n: rng.integers(97, 123, n).astype(np.uint8).tobytes().decode()
-    phrase = letters(100)
-    texts = [(i, letters(250) + phrase + letters(250)) for i in range(30)]
-    compared = spark.sparkContext.accumulator(0)
-
-    def count(data, bounds, starts):
+    notice = letters(260)
+    texts = {i: letters(int(rng.integers(50, 250))) + notice + letters(250) for i in range(copies)}
+    compared, too_often = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    sort = repeated_bytes.sort_suffixes
+
+    def counted(data, starts, length):
+        order, same = sort(data, starts, length)
+        runs = np.diff(np.flatnonzero(~np.append(same, False)), append=len(same))
         compared.add(len(starts))
-        return np.zeros(len(data), bool)
+        too_often.add(int((runs > 2).sum()))
+        return order, same
+
+    monkeypatch.setattr(repeated_bytes, "sort_suffixes", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    gone = _repeated_places({i: t.encode() for i, t in texts.items()}, 200, keep_first)
+    for r in repeated_bytes.remove_repeats(docs, keep_first=keep_first).collect():
+        assert bytes(r.kept) == np.frombuffer(texts[r.doc_id].encode(), np.uint8)[~gone[r.doc_id]].tobytes()
+    assert compared.value > 0 and too_often.value == 0, "a string was compared at more than two of its places"
 
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
+
+def test_long_texts_have_the_same_anchors_in_pieces(texts, monkeypatch):
     symbols = repeated_bytes._symbols(200)
-    runs = [r for _, t in texts for r in zip(*repeats.anchored_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)]), symbols))]
-    common = Counter(key for key, *_ in runs)
-    windows = sum(int(n) for key, _, _, n in runs if common[key] > 1)
-    assert windows > repeats.GROUP_WINDOWS
-    repeats.with_repeats(docs, symbols, count, False).collect()
-    assert compared.value == windows
+    data = np.frombuffer(texts[13].encode(), np.uint8)
+
+    def anchors():
+        key, _, first, count = repeats.anchored_runs(data, np.array([0, len(data)]), symbols)
+        return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()), np.repeat(key, count)
+
+    whole = anchors()
+    monkeypatch.setattr(repeats, "PIECE", 700)
+    pieces = anchors()
+    assert len(data) > 7000 and all((a == b).all() for a, b in zip(whole, pieces))
 
 
 def test_cuts_keep_characters_whole(docs):
@@ -139,7 +157,7 @@ def test_documents_without_an_id(spark, texts):
     once = spark.createDataFrame(rows[1:3], schema)
     for remove in (repeated_bytes.remove_repeats, repeated_words.remove_repeats):
         removed = {r.doc_id: r.n_removed for r in remove(once).collect()}
-        assert removed[None] == 0 and removed[3] >= len(texts[18].encode() if remove is repeated_bytes.remove_repeats else texts[18].split())
+        assert removed[None] == (removed[3] if remove is repeated_bytes.remove_repeats else 0) and removed[3] >= len(texts[18].encode() if remove is repeated_bytes.remove_repeats else texts[18].split())
 
 
 def test_repeated_rows_and_empty_tables(spark, docs, no_docs):
