@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.ids import with_dense_rank
 from quarry.functions.text import empty_str_array
 from quarry.operators import retrieval
 from quarry.sources import files
@@ -61,13 +62,51 @@ def search_index(spark: SparkSession, index: str, questions: DataFrame, filters:
     )
 
 
-def chunk_facets(index: DataFrame, layers: list[str] | None) -> DataFrame:
-    """Value counts of the seven facets over chunks whose layers overlap ``layers``, in one pass."""
-    chunks = index.where(accepted({"architecture_layer": layers or []}))
+def _facet_values(chunks: DataFrame, *keep: str) -> DataFrame:
+    """``facet`` and ``value`` of everything the chunks hold in the seven fields, each value once per chunk."""
 
     def pairs(facet: str, items: Column) -> Column:
         return F.transform(F.coalesce(items, empty_str_array()), lambda x: F.struct(F.lit(facet).alias("facet"), x.alias("value")))
 
     lists = [pairs(f, F.array_distinct(f)) for f in LIST_FACETS] + [pairs(f, F.array(f)) for f in VALUE_FACETS]
-    values = F.flatten(F.array(*lists))
-    return chunks.select(F.inline(values)).where("value is not null").groupBy("facet", "value").agg(F.count(F.lit(1)).alias("chunks"))
+    return chunks.select(*keep, F.inline(F.flatten(F.array(*lists)))).where("value is not null")
+
+
+def chunk_facets(index: DataFrame, layers: list[str] | None) -> DataFrame:
+    """Value counts of the seven facets over chunks whose layers overlap ``layers``, in one pass."""
+    chunks = index.where(accepted({"architecture_layer": layers or []}))
+    return _facet_values(chunks).groupBy("facet", "value").agg(F.count(F.lit(1)).alias("chunks"))
+
+
+def store_facets(index: DataFrame, out: str) -> None:
+    """Store which chunks have each facet value: a bitmap for every block of 32,768 chunks that holds the value."""
+    values = _facet_values(with_dense_rank(index, [F.col("chunk_id").asc()], "_place"), "_place")
+    blocks = values.groupBy("facet", "value", F.bitmap_bucket_number("_place").alias("block"))
+    files.table_overwrite(blocks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("chunks")), f"{out}/facets")
+
+
+def filter_panel(spark: SparkSession, index: str, filters: dict[str, list[str]]) -> DataFrame:
+    """How many chunks each facet value would leave beside the filters on all other fields.
+
+    Reads only what ``store_facets`` wrote. A field's own filter does not narrow its values. Accepted values (``selected``)
+    are there even if no chunk has them; other values only with a chunk."""
+    accepted({field: [] for field in filters})  # refuses unknown fields
+    bitmaps = spark.read.parquet(f"{index}/facets")
+    chosen = sorted({(field, value) for field, values in filters.items() for value in values or ()})
+    filtered = {field for field, _ in chosen}
+    selected = spark.createDataFrame([(*c, True) for c in chosen], "facet string, value string, selected boolean")
+
+    passing = bitmaps.join(selected, ["facet", "value"]).groupBy("facet", "block").agg(F.bitmap_or_agg("chunks").alias("passing"))
+    # A chunk must pass the filters of all other fields, so a block that lacks one of them has none to count.
+    fields = F.array(*map(F.lit, LIST_FACETS + VALUE_FACETS))
+    others = passing.select("block", "passing", F.explode(F.array_except(fields, F.array("facet"))).alias("facet"))
+    needed = len(filtered) - F.col("facet").isin(*filtered).cast("int") if filtered else F.lit(0)
+    others = others.groupBy("facet", "block").agg(F.bitmap_and_agg("passing").alias("passing"), F.count("*").alias("n")).where(F.col("n") == needed)
+
+    left = bitmaps.join(others, ["facet", "block"], "left").where(F.col("passing").isNotNull() | (needed == 0))
+    both = left.select("facet", "value", "block", F.explode(F.array("chunks", F.coalesce("passing", "chunks"))).alias("chunks"))
+    counts = both.groupBy("facet", "value", "block").agg(F.bitmap_count(F.bitmap_and_agg("chunks")).alias("chunks"))
+    counts = counts.groupBy("facet", "value").agg(F.sum("chunks").alias("chunks")).where("chunks > 0")
+    return counts.join(selected, ["facet", "value"], "full").select(
+        "facet", "value", F.coalesce("chunks", F.lit(0)).cast("long").alias("chunks"), F.coalesce("selected", F.lit(False)).alias("selected"),
+    )

@@ -16,7 +16,7 @@ from quarry.functions.ids import with_dense_rank
 from quarry.functions.text import parse_load_date
 from quarry.operators import block_search
 from quarry.operators import conversations as conv
-from quarry.operators import curate, flow_graph, grounding, linking, mart, quality, reports, requests, retrieval
+from quarry.operators import curate, flow_graph, grounding, linking, mart, quality, reports, requests, retrieval, usage
 from quarry.session import freeze, work_folder
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
@@ -484,6 +484,13 @@ def report_measures(spark, root):
     return mart.report_measures(t.request_facts, t.request_tech_links)
 
 
+def usage_by_any_grouping(spark, root):
+    """Use of the ask service by every mix of week, channel and model, from stored daily summaries."""
+    store = work_folder(spark, "usage")
+    usage.store_usage(usage.daily_usage(logged(spark, root)), store)
+    return usage.usage_by_grouping(usage.stored_usage(spark, store))
+
+
 def key_uniqueness_check(spark, root):
     t = _t(spark, root)
     return quality.key_uniqueness_report([
@@ -540,6 +547,15 @@ def search_stored_index(spark, root, filters: dict[str, list[str]] = SEARCH_FILT
     return search_index(spark, folder, questions_valid(spark, root), filters, TOP_K)
 
 
+def search_filter_panel(spark, root, filters: dict[str, list[str]] = SEARCH_FILTERS):
+    """Chunks that each value of the search filters would leave, from the stored bitmaps of the index."""
+    from quarry.plans.indexing import filter_panel, store_facets
+
+    folder = work_folder(spark, "facets")
+    store_facets(chunk_index(spark, root), folder)
+    return filter_panel(spark, folder, filters)
+
+
 def chunk_facets(spark, root):
     from quarry.plans.indexing import chunk_facets as facets
 
