@@ -4,8 +4,7 @@ prompt assembly and answer generation, all for a table of questions at once.
 Keyword search joins question terms with term postings, so a question touches only the chunks
 that share a term with it. Exact vector search joins the non-zero components of question and
 chunk vectors on their dimension, which for the sparse default embedding touches only chunks
-sharing a hashed term; approximate search uses Spark ML's random-projection LSH, whose
-similarity join is an equi-join on hash buckets. Top-k per question is a ``row_number``
+sharing a hashed term; ``cell_search`` holds the approximate search. Top-k per question is a ``row_number``
 filter, which Spark turns into a per-partition limit before the shuffle.
 """
 
@@ -261,34 +260,6 @@ def vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "em
     return top_k(s, "score", k).select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
 
 
-def approximate_vector_topk(q_vecs: DataFrame, d_vecs: DataFrame, k: int = 5, vec: str = "embedding",
-                            bucket_length: float = 1.0, tables: int = 8, max_distance: float = 2.0, seed: int = 7,
-                            dim: int = DEFAULT_DIM) -> DataFrame:
-    """Approximate nearest chunks with random-projection LSH on unit vectors of size ``dim``.
-
-    Euclidean distance on unit vectors ranks like cosine (``d^2 = 2 - 2 cos``); only pairs that
-    share a hash bucket in some table are compared."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    def vectors(df: DataFrame, key: str) -> DataFrame:
-        zero = F.array_repeat(F.lit(0.0).cast("float"), F.lit(dim))
-        v = df.select(key, F.col(vec).isNotNull().alias("_ok"), array_to_vector(F.coalesce(F.col(vec), zero)).alias("v"))
-        return v.where("_ok").drop("_ok")
-
-    q = vectors(q_vecs, "question_id")
-    d = vectors(d_vecs, "chunk_id")
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=tables, seed=seed)
-    model = lsh.fit(d)
-    pairs = model.approxSimilarityJoin(q, d, max_distance, distCol="dist")
-    s = pairs.select(
-        F.col("datasetA.question_id").alias("question_id"),
-        F.col("datasetB.chunk_id").alias("chunk_id"),
-        (1 - F.col("dist") * F.col("dist") / 2).alias("score"),
-    )
-    return top_k(s, "score", k).select("question_id", "rank", "chunk_id", F.round("score", 6).alias("score"))
-
-
 def hybrid_topk(keyword_hits: DataFrame, vector_hits: DataFrame, index: DataFrame, k: int = 5) -> DataFrame:
     """Reciprocal rank fusion of two ranked hit lists, with chunk metadata."""
     kw = keyword_hits.select("question_id", "chunk_id", F.col("rank").alias("keyword_rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ids import with_dense_rank
 from quarry.functions.text import parse_load_date
-from quarry.operators import block_search
+from quarry.operators import block_search, cell_search
 from quarry.operators import conversations as conv
 from quarry.operators import curate, flow_graph, grounding, linking, mart, quality, reports, requests, retrieval, usage
 from quarry.session import freeze, work_folder
@@ -618,8 +618,11 @@ def vector_topk(spark, root):
 
 
 def approximate_vector_topk(spark, root):
+    """Chunks near each question by vector, from stored cells of the index."""
     q, idx = embedded(spark, root)
-    return retrieval.approximate_vector_topk(q, idx, TOP_K)
+    folder = work_folder(spark, "cells")
+    cell_search.store_cells(idx.withColumnRenamed("embedding", "vector"), folder)
+    return cell_search.nearest(spark, folder, q.withColumnRenamed("embedding", "vector"), TOP_K)
 
 
 def hybrid_search(questions: DataFrame, chunks: DataFrame) -> DataFrame:
