@@ -18,9 +18,19 @@ from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """All columns but id and text under names that no operator gives to its results."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
+def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    return result.select(*(F.col(c if c in ("doc_id", "text") else f"`_own_{c}`").alias(c) for c in docs.columns))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the surface rules or read unlike trusted ones."""
-    return quality_rules.apply(docs, queries.quality_weights(docs, spark, root), with_text=True).where("kept").select(docs.columns)
+    """Drop documents that fail the surface rules or read unlike trusted ones; null and empty texts fail."""
+    judged = quality_rules.apply(_set_aside(docs), queries.quality_weights(docs, spark, root), with_text=True)
+    return _restored(judged.where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,9 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut long strings that stand more than once down to their first place."""
-    left = repeated_bytes.remove_repeats(docs, keep_first=True, whole_characters=True)
-    return left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut long strings that stand more than once down to their first place; a null text becomes empty."""
+    left = repeated_bytes.remove_repeats(_set_aside(docs), keep_first=True, whole_characters=True)
+    cut = _restored(left.withColumn("text", F.col("kept").cast("string")), docs)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
