@@ -18,13 +18,13 @@ from quarry.session import work_folder
 from quarry.sources.tables import read_table
 
 
-def _set_aside(docs: DataFrame) -> DataFrame:
-    """All columns but id and text under names that no operator gives to its results."""
-    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text")})
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns but id, text and ``used`` under names that no operator gives to its results."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text", *used)})
 
 
-def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
-    return result.select(*(F.col(c if c in ("doc_id", "text") else f"`_own_{c}`").alias(c) for c in docs.columns))
+def _restored(result: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    return result.select(*(F.col(c if c in ("doc_id", "text", *used) else f"`_own_{c}`").alias(c) for c in docs.columns))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +47,9 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def sample_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Sample documents towards balanced sources, languages and topics."""
-    return queries.mixed(docs).where("sampled").select(docs.columns)
+    """Sample documents towards balanced sources, languages and topics; nulls are values like any other."""
+    mixed = queries.mixed(_set_aside(docs, "source", "lang"))
+    return _restored(mixed.where("sampled"), docs, "source", "lang")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -27,18 +27,28 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({_TAILS})", "$1$2$3")
 
 
+def escape_role(role: Column) -> Column:
+    """A role on one line: backslashes are doubled and line feeds become ``\\n``."""
+    return F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescape_role(role: Column) -> Column:
+    """The role that ``escape_role`` was given."""
+    return F.array_join(F.transform(F.split(role, r"\\\\"), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
+
+
 def examples(conversations: DataFrame) -> DataFrame:
     """``conv_id``, ``example``, ``formatted``, ``loss_start`` and ``loss_chars``, in characters from 0.
 
     ``conversations`` has one row per turn with ``conv_id``, ``turn``, ``role`` and ``text``; other
-    columns are ignored. Null texts and roles are empty, line breaks in a role become spaces, and
+    columns are ignored. Null texts and roles are empty, line breaks in a role are escaped, and
     turns with the same number follow each other by role and text. Turns after the last assistant
     turn, or all if there is none, make one more example that trains nothing, so no turn is lost.
     A null ``conv_id`` is a conversation like any other."""
-    role = F.regexp_replace(F.coalesce("role", F.lit("")), r"[\r\n]", " ")
+    role = F.coalesce("role", F.lit(""))
     text = F.coalesce("text", F.lit(""))
     turns = conversations.select("conv_id", F.struct("turn", role.alias("role"), text.alias("text")).alias("t")).groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    marked = F.transform("turns", lambda t: F.struct(t.role.alias("role"), F.concat(F.lit(BEGIN), escape(t.role), F.lit("\n")).alias("head"), escape(t.text).alias("body")))
+    marked = F.transform("turns", lambda t: F.struct(t.role.alias("role"), F.concat(F.lit(BEGIN), escape(escape_role(t.role)), F.lit("\n")).alias("head"), escape(t.text).alias("body")))
     last = F.size("turns") - 1
     picked = F.filter(F.sequence(F.lit(0), last), lambda i: (F.col("turns")[i].role == "assistant") | (i == last))
     each = turns.withColumn("turns", marked).select("conv_id", "turns", F.posexplode(picked).alias("example", "at"))
@@ -66,7 +76,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
         F.sum(F.length("formatted")).cast("long").alias("formatted_chars"),
     )
     parts = F.filter(F.split("whole", END), lambda p: p != "")
-    turns = F.transform(parts, lambda p: unescape(F.substr(p, F.lit(len(BEGIN) + 1))))
+    role_of = lambda p: F.substring_index(p, "\n", 1)
+    turns = F.transform(parts, lambda p: F.concat(unescape_role(unescape(F.substr(role_of(p), F.lit(len(BEGIN) + 1)))), unescape(F.substr(p, F.length(role_of(p)) + 1))))
     return by_conversation.select(
         "conv_id",
         F.size(parts).cast("long").alias("n_turns"),

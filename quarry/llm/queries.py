@@ -15,8 +15,6 @@ from quarry.llm import (
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.sources.tables import read_table
 
-#: A rough size of texts in tokens, good enough for shares: UTF-8 bytes for one token.
-BYTES_PER_TOKEN = 4
 #: Trusted documents whose ids go to every task at once.
 TRUSTED_DOCUMENTS = 1_000_000
 #: From this score on a document counts as good.
@@ -98,14 +96,15 @@ def document_quality_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs`` with its place in the mix of sources, languages and topics."""
-    tokens = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
-    return mixing.mix(docs, tokens, {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col("text"))})
+    """``docs`` with ``topic``, ``n_tokens`` and its place in the mix of sources, languages and topics."""
+    measured = docs.withColumns({"topic": mixing.topic(F.col("text"), mixing.topic_words(docs)), "n_tokens": mixing.word_tokens(F.col("text"))})
+    return mixing.mix(measured, F.col("n_tokens"), {name: F.col(name) for name in mixing.DIMENSIONS})
 
 
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     """Probability and draw of every document towards flattened shares of source, language and topic."""
-    return mixed(read_table(spark, root, "documents")).select("doc_id", "source", "lang", mixing.topic(F.col("text")).alias("topic"), "keep_probability", "sampled")
+    found = mixed(read_table(spark, root, "documents"))
+    return found.select("doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "sampled")
 
 
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:

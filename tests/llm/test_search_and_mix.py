@@ -37,3 +37,30 @@ def test_mix_samples_towards_equal_sources(spark, no_docs):
     kept = {r.source: r["count"] for r in mixing.mix(docs, F.lit(5), {"source": F.col("source")}, equal).where("sampled").groupBy("source").count().collect()}
     assert kept["small"] == 400 and kept[None] == 400 and 320 < kept["large"] < 480
     assert mixing.mix(no_docs, F.lit(1), {"lang": F.col("lang")}).count() == 0
+
+
+def test_raking_keeps_within_cells(spark):
+    """Two languages at equal shares, though one source has almost nothing in the second."""
+    cells = spark.createDataFrame([("a", "x", 800), ("a", "y", 10), ("b", "x", 200), ("b", "y", 400)], "source string, lang string, tokens long")
+    goal = lambda *rows: spark.createDataFrame(rows, "value string, share double")
+    got = mixing.rake(cells, {"source": goal(("a", 300.0), ("b", 500.0)), "lang": goal(("x", 400.0), ("y", 400.0))}).toPandas()
+    assert (got.weight <= got.tokens).all()
+    assert np.allclose(got.groupby("source").weight.sum(), [300, 500], rtol=0.01) and np.allclose(got.groupby("lang").weight.sum(), [400, 400], rtol=0.01)
+
+
+def test_small_values_are_kept_whole_and_others_share_the_rest(spark):
+    cells = spark.createDataFrame([("a", 1000), ("b", 500), (None, 10)], "source string, tokens long")
+    shares = spark.createDataFrame([("a", 1.0), ("b", 1.0), (None, 1.0), ("absent", 5.0)], "value string, share double")
+    got = {r.value: r.share for r in mixing.within_reach(cells, "source", shares, 600).collect()}
+    assert got[None] == 10 and np.allclose([got["a"], got["b"]], 295) and len(got) == 3
+
+
+def test_topics_and_tokens(spark):
+    texts = ["volcano volcano Eruptions", "eruptions, eruptions: volcano", "short words", None, ""] + [f"everywhere {i}" for i in range(25)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words = mixing.topic_words(docs)
+    assert words == ["eruptions", "volcano"]
+    got = docs.limit(5).select(mixing.topic(F.col("text"), words).alias("topic"), mixing.word_tokens(F.col("text")).alias("n")).collect()
+    assert [tuple(r) for r in got] == [("volcano", 3), ("eruptions", 5), (None, 2), (None, None), (None, 0)]
+    assert mixing.topic_words(docs.limit(0)) == []
+    assert spark.createDataFrame([("日本 12345 a--b",)], "text string").select(mixing.word_tokens(F.col("text"))).first()[0] == 7

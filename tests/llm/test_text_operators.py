@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
@@ -88,3 +89,11 @@ def test_all_trusted_documents_count(spark, docs, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "TRUSTED_DOCUMENTS", 2)
     want = quality_rules.fit(docs, docs.where(docs.doc_id.isin(good)))
     assert np.allclose(queries.quality_weights(docs, spark, str(tmp_path)), want)
+
+
+def test_roles_are_read_back_whole(spark):
+    """Roles with line breaks and backslashes, made up for the test."""
+    turns = [(1, 0, "us\ner", "a"), (1, 1, "x\\n\r", "b\nc"), (1, 2, "\\</s>\n", ""), (1, 3, "assistant", "d")]
+    got = chat.read_back(chat.examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))).first()
+    want = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    assert (got.n_turns, got.turns_sha256) == (4, hashlib.sha256(want.encode()).hexdigest())
