@@ -1,7 +1,9 @@
-"""Weights of technologies in the graph of data flows."""
+"""Weights of technologies in the graph of data flows, and the shortest ways through it."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +43,37 @@ def flow_rank(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return state.join(incoming, "node", "left").crossJoin(total).select(
         F.col("node").alias("technology_id"), (F.col("weight") / F.col("total")).alias("weight"), F.coalesce("incoming_edges", F.lit(0)).alias("incoming_edges"),
     )
+
+
+def shortest_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """``hops`` and ``path`` of a shortest way along the edges for each distinct ``source_technology_id`` and ``target_technology_id``.
+
+    ``path`` lists the technologies from source to target; without a way ``hops`` is null and ``path`` empty.
+    All sources spread together, one edge a step. A source stops as soon as all its targets are reached."""
+    ends = ["source_technology_id", "target_technology_id"]
+    pairs = freeze(pairs.select(F.col(ends[0]).alias("start"), F.col(ends[1]).alias("goal")).distinct())
+    steps = freeze(edges.select(F.col(ends[0]).alias("node"), F.col(ends[1]).alias("to")).distinct())
+    # What each step reached for the first time, with the node that it came from.
+    levels = [freeze(pairs.select("start", F.col("start").alias("node"), F.lit(None).cast("string").alias("via")).distinct())]
+    waiting = pairs.where("start <> goal")
+    while True:
+        front = levels[-1].join(waiting.select("start").distinct(), "start", "left_semi")
+        seen = reduce(DataFrame.union, levels).select("start", "node")
+        reached = front.join(steps, "node").groupBy("start", F.col("to").alias("node")).agg(F.min("node").alias("via"))
+        reached = freeze(reached.join(seen, ["start", "node"], "left_anti"))
+        if reached.isEmpty():
+            break
+        levels.append(reached)
+        waiting = freeze(waiting.join(reached.select("start", F.col("node").alias("goal")), ["start", "goal"], "left_anti"))
+
+    # From the last step back to the first, each path grows by the node that its head was reached from.
+    paths = None
+    for hops, level in reversed(list(enumerate(levels))):
+        begun = pairs.join(level.select("start", F.col("node").alias("goal")), ["start", "goal"]).select("start", "goal", F.lit(hops).alias("hops"), F.array("goal").alias("path"))
+        paths = begun if paths is None else paths.unionByName(begun)
+        if hops:
+            head = level.select("start", F.col("node").alias("head"), "via")
+            paths = paths.withColumn("head", F.col("path")[0]).join(head, ["start", "head"]).select("start", "goal", "hops", F.array_prepend("path", F.col("via")).alias("path"))
+    return pairs.join(paths, ["start", "goal"], "left").select(
+        F.col("start").alias(ends[0]), F.col("goal").alias(ends[1]), "hops", F.coalesce("path", F.array().cast("array<string>")).alias("path"),
+    )

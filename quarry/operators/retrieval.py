@@ -94,11 +94,18 @@ def build_index(records: DataFrame, existing: DataFrame | None = None) -> DataFr
     return docs.withColumn("terms", F.size(tokens("searchable")).cast("int"))
 
 
-def term_postings(index: DataFrame) -> DataFrame:
-    """BM25 weight of each (term, chunk): ``idf * f * (k1 + 1) / (f + k1 * (1 - b + b * dl / avgdl))``."""
-    tf = index.select("chunk_id", "terms", F.explode(tokens("searchable")).alias("term")).groupBy("term", "chunk_id", "terms").agg(
+def term_counts(index: DataFrame) -> DataFrame:
+    """How often (``f``) each chunk holds each of its terms; depends on no other chunk."""
+    return index.select("chunk_id", "terms", F.explode(tokens("searchable")).alias("term")).groupBy("term", "chunk_id", "terms").agg(
         F.count(F.lit(1)).alias("f")
     )
+
+
+def term_postings(index: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """BM25 weight of each (term, chunk): ``idf * f * (k1 + 1) / (f + k1 * (1 - b + b * dl / avgdl))``.
+
+    ``counts`` are the stored ``term_counts`` of the index, if there are any."""
+    tf = term_counts(index) if counts is None else counts
     stats = index.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("terms").alias("avgdl"))
     df_t = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     p = tf.join(df_t, "term").crossJoin(stats)

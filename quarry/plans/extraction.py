@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import stable_ids
-from quarry.operators import curate, quality
+from quarry.functions.text import empty_str_array, name_key
+from quarry.operators import curate, linking, quality
 from quarry.plans.indexing import load_index
+from quarry.session import freeze
 from quarry.sources import files, markdown
 from quarry.sources.tables import Tables
 
@@ -97,6 +99,40 @@ def document_manifest(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(fields).json(f"{out}/manifest_documents")
 
 
+def resolution_report(spark: SparkSession, out: str, catalog: DataFrame, aliases: DataFrame, terms: DataFrame) -> DataFrame:
+    """How much of each accepted document of a run resolves to catalog technologies.
+
+    A claim is resolved when its name has the key of a catalog name, or of a configured alias of one; the names of the
+    others are listed. Flow fragments are counted by their resolution status, with ``terms`` as the matching dictionary.
+    The counts are also written as JSON beside the manifests of the run under ``out``."""
+    names = catalog.select(F.col("technology_name").alias("canonical_name")).distinct()
+    configured = aliases.where("origin = 'config'").join(names, "canonical_name", "left_semi").select("alias")
+    keys = names.union(configured).select(name_key("canonical_name").alias("key")).where("key <> ''").distinct().withColumn("known", F.lit(True))
+    found = spark.read.parquet(f"{out}/technology").select("doc_id", "technology_raw", name_key("technology_raw").alias("key")).join(keys, "key", "left")
+    claims = found.groupBy("doc_id").agg(
+        F.count("*").alias("claims"), F.count("known").alias("resolved_claims"),
+        F.array_sort(F.collect_set(F.when(F.col("known").isNull(), F.col("technology_raw")))).alias("unresolved_names"),
+    )
+
+    # A fragment's status rests on its text alone, so each text is matched once for all documents.
+    fragments = spark.read.parquet(f"{out}/relation").select("doc_id", F.lit("").alias("source_id"), "flow_fragment_raw")
+    stages = linking.flow_stages(fragments)
+    edges = linking.flow_edges(freeze(linking.stage_mentions(stages, terms)))
+    status = linking.flow_resolution_status(fragments, stages, edges).select("flow", "status")
+    counted = {"resolved": "RESOLVED", "undirected": "NO_EXPLICIT_DIRECTION", "unlinked": "NO_ADJACENT_TECHNOLOGY_PAIR", "empty": "EMPTY_FLOW"}
+    flows = fragments.select("doc_id", linking.flow_text(F.col("flow_fragment_raw")).alias("flow")).join(status, "flow").groupBy("doc_id").agg(
+        F.count("*").alias("fragments"), *(F.count_if(F.col("status") == s).alias(f"{name}_fragments") for name, s in counted.items())
+    )
+
+    documents = document_manifest(spark, out).where("status = 'accepted'").select("doc_id", "source_id")
+    report = documents.join(claims, "doc_id", "left").join(flows, "doc_id", "left")
+    numbers = ["claims", "resolved_claims", "fragments", *(f"{name}_fragments" for name in counted)]
+    report = report.fillna(0, numbers).withColumn("unresolved_names", F.coalesce("unresolved_names", empty_str_array()))
+    report = report.select("doc_id", "source_id", "claims", "resolved_claims", "unresolved_names", *numbers[2:])
+    report.write.option("ignoreNullFields", False).json(f"{out}/manifest_resolution")
+    return spark.read.schema(report.schema).json(f"{out}/manifest_resolution")
+
+
 def document_pipeline(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Extract documents, curate their claims, map layers, build chunks and load the index.
 

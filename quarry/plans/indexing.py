@@ -31,6 +31,43 @@ def load_index(spark: SparkSession, records: DataFrame, out: str, existing: Data
     return docs
 
 
+def merge_index(spark: SparkSession, records: DataFrame, out: str, stored: str | None = None) -> DataFrame:
+    """Bring the index under ``stored`` up to date with new chunk records and write it to the new folder ``out``.
+
+    Reads only the stored index and ``records``; texts of unchanged chunks are not taken apart again. Each chunk keeps its
+    record of the latest export, so that late or repeated batches do no harm, and chunks without a new record stay.
+    Returns the index with ``change``: whether the chunk was created, updated in any field, or left unchanged.
+    Without ``stored`` the index starts empty."""
+    fields = [c for c in retrieval.CHUNK_COLUMNS if c != "chunk_id"]
+    version = ["exported_at", "line_id"]
+    records = records.select("chunk_id", *fields, *version)
+    batch = records.groupBy("chunk_id").agg(F.max_by(F.struct(*fields, *version), F.struct(*version)).alias("new"))
+    before = spark.read.parquet(f"{stored}/documents") if stored else records.limit(0).withColumn("terms", F.lit(0))
+    both = before.select("chunk_id", F.struct(*fields, *version).alias("old"), "terms").join(batch, "chunk_id", "full")
+
+    def part(record: str, names: list[str]) -> Column:
+        return F.struct(*(F.col(f"{record}.{n}") for n in names))
+
+    created = F.col("old").isNull()
+    newer = created | F.coalesce(part("new", version) > part("old", version), F.lit(False)) & F.col("new").isNotNull()
+    updated = newer & ~part("old", fields).eqNullSafe(part("new", fields))
+    change = F.when(created, "created").when(updated, "updated").otherwise("unchanged")
+    merged = both.select("chunk_id", F.when(newer, F.col("new")).otherwise(F.col("old")).alias("r"), "terms", change.alias("change"))
+    merged = merged.select("chunk_id", "r.*", "terms", "change")
+    merged = merged.withColumn("searchable", retrieval.searchable_text(merged))
+    terms = F.when(F.col("change") == "unchanged", F.col("terms")).otherwise(F.size(retrieval.tokens("searchable")))
+    files.table_overwrite(merged.withColumn("terms", terms.cast("int")), f"{out}/documents")
+
+    index = spark.read.parquet(f"{out}/documents")
+    changed = index.where("change <> 'unchanged'")
+    counts = retrieval.term_counts(changed)
+    if stored:
+        counts = spark.read.parquet(f"{stored}/term_counts").join(changed.select("chunk_id"), "chunk_id", "left_anti").unionByName(counts)
+    files.table_overwrite(counts, f"{out}/term_counts")
+    files.table_overwrite(retrieval.term_postings(index, spark.read.parquet(f"{out}/term_counts")), f"{out}/postings")
+    return index
+
+
 def accepted(filters: dict[str, list[str]]) -> Column:
     """Whether a chunk has an accepted value in every filtered field; fields without accepted
     values do not filter."""

@@ -308,6 +308,15 @@ def run_manifest(spark, root):
     return document_manifest(spark, out)
 
 
+def document_resolution_report(spark, root):
+    """How many claims and flow fragments of each accepted document resolve to catalog technologies, and which names do not."""
+    from quarry.plans.extraction import resolution_report, write_extracts
+
+    t, out = _t(spark, root), work_folder(spark, "extraction")
+    write_extracts(t.source_docs, out)
+    return resolution_report(spark, out, t.tech_catalog, t.term_aliases, dictionary(spark, root))
+
+
 def claim_source_lines(spark, root):
     records = extracted_claims(spark, root)
     docs = _t(spark, root).source_docs
@@ -418,6 +427,19 @@ def technology_flow_rank(spark, root):
     return flow_graph.flow_rank(_t(spark, root).tech_catalog, validated_edges(spark, root))
 
 
+def question_flow_paths(spark, root):
+    """A shortest way through the flow graph between the first two technologies that a question names."""
+    terms = linking.term_dictionary(_t(spark, root).tech_catalog, spark.createDataFrame([], "alias string, canonical_name string"))
+    asked = questions_valid(spark, root).select("question_id", F.lower("question").alias("text"))
+    found = linking.match_texts(asked.select("text"), terms).where("mention_no <= 2").groupBy("text").agg(
+        F.max(F.when(F.col("mention_no") == 1, F.col("technology_id"))).alias("source_technology_id"),
+        F.max(F.when(F.col("mention_no") == 2, F.col("technology_id"))).alias("target_technology_id"),
+    )
+    named = freeze(asked.join(found.where("target_technology_id is not null"), "text").drop("text"))
+    paths = flow_graph.shortest_paths(named, validated_edges(spark, root))
+    return named.join(paths, ["source_technology_id", "target_technology_id"]).select("question_id", "source_technology_id", "target_technology_id", "hops", "path")
+
+
 def link_flow_relations(spark, root):
     """The multi-hop linking job; see ``quarry.plans.linking_job``."""
     from quarry.plans.linking_job import run_linking
@@ -547,6 +569,19 @@ def search_stored_index(spark, root, filters: dict[str, list[str]] = SEARCH_FILT
     return search_index(spark, folder, questions_valid(spark, root), filters, TOP_K)
 
 
+def search_index_merge(spark, root, batch_at: str | None = None):
+    """The stored index after the newest export (all lines from ``batch_at`` on) was merged into that of the earlier ones."""
+    from quarry.plans.indexing import merge_index
+
+    lines = _t(spark, root).chunk_lines
+    since = F.lit(batch_at or lines.agg(F.max("exported_at").cast("string")).first()[0]).cast("timestamp")
+    earlier, newest = work_folder(spark, "index"), work_folder(spark, "index")
+    records = retrieval.chunk_records(lines)
+    merge_index(spark, records.where(F.col("exported_at") < since), earlier)
+    merged = merge_index(spark, records.where(~F.coalesce(F.col("exported_at") < since, F.lit(False))), newest, earlier)
+    return merged.select("chunk_id", "content", "searchable", "terms", "exported_at", "change")
+
+
 def search_filter_panel(spark, root, filters: dict[str, list[str]] = SEARCH_FILTERS):
     """Chunks that each value of the search filters would leave, from the stored bitmaps of the index."""
     from quarry.plans.indexing import filter_panel, store_facets

@@ -39,3 +39,26 @@ def test_graph_without_edges_or_nodes(spark):
     edges = spark.createDataFrame([], "source_technology_id string, target_technology_id string")
     assert sorted(map(tuple, flow_graph.flow_rank(nodes, edges).collect())) == [("T1", 0.5, 0), ("T2", 0.5, 0)]
     assert flow_graph.flow_rank(nodes.limit(0), edges).collect() == []
+
+
+def test_shortest_paths_equal_a_plain_search(spark):
+    rng = random.Random(3)
+    edges = {(f"T{rng.randrange(40)}", f"T{rng.randrange(40)}") for _ in range(70)} | {("T1", "T1")}
+    pairs = {(f"T{rng.randrange(45)}", f"T{rng.randrange(45)}") for _ in range(60)} | {("T1", "T1")}
+    columns = "source_technology_id string, target_technology_id string"
+    found = flow_graph.shortest_paths(spark.createDataFrame(sorted(pairs) * 2, columns), spark.createDataFrame(sorted(edges) * 2, columns)).collect()
+
+    def hops(start, goal):
+        seen, front, n = {start}, {start}, 0
+        while goal not in seen:
+            front, n = {b for a, b in edges if a in front} - seen, n + 1
+            if not front:
+                return None
+            seen |= front
+        return n
+
+    assert {(r[0], r[1]): r.hops for r in found} == {p: hops(*p) for p in pairs} and len(found) == len(pairs)
+    for r in found:
+        assert r.path == [] if r.hops is None else (r.path[0], r.path[-1], len(r.path)) == (r[0], r[1], r.hops + 1)
+        assert set(zip(r.path, r.path[1:])) <= edges
+    assert any(r.hops and r.hops > 2 for r in found) and any(r.hops is None for r in found)
