@@ -26,7 +26,7 @@ SWEEPS_AT_ONCE = 3
 BROADCAST_CELLS = 50_000
 #: Words that name a topic, the letters they have at least, and the share of documents that hold them at most.
 TOPICS = 16
-TOPIC_LETTERS = 7
+TOPIC_LETTERS = 9
 TOPIC_SPREAD = 0.1
 #: What tokenizers first split texts into: ideographs, words, up to three digits, or a run of marks.
 TOKEN = r"[\x{2E80}-\x{FFFF}]|\p{L}++|\p{N}{1,3}+|[^\s\p{L}\p{N}]++"

@@ -104,7 +104,7 @@ def mixed(docs: DataFrame) -> DataFrame:
 def corpus_mix(spark: SparkSession, root: str) -> DataFrame:
     """Probability and draw of every document towards flattened shares of source, language and topic."""
     found = mixed(read_table(spark, root, "documents"))
-    return found.select("doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "sampled")
+    return found.select("doc_id", "source", "lang", "topic", "keep_probability", "sampled")
 
 
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:

@@ -56,11 +56,11 @@ def test_small_values_are_kept_whole_and_others_share_the_rest(spark):
 
 
 def test_topics_and_tokens(spark):
-    texts = ["volcano volcano Eruptions", "eruptions, eruptions: volcano", "short words", None, ""] + [f"everywhere {i}" for i in range(25)]
+    texts = ["volcanoes volcanoes Eruptions", "eruptions, eruptions: volcanoes", "short words", None, ""] + [f"everywhere {i}" for i in range(25)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     words = mixing.topic_words(docs)
-    assert words == ["eruptions", "volcano"]
+    assert words == ["eruptions", "volcanoes"]
     got = docs.limit(5).select(mixing.topic(F.col("text"), words).alias("topic"), mixing.word_tokens(F.col("text")).alias("n")).collect()
-    assert [tuple(r) for r in got] == [("volcano", 3), ("eruptions", 5), (None, 2), (None, None), (None, 0)]
+    assert [tuple(r) for r in got] == [("volcanoes", 3), ("eruptions", 5), (None, 2), (None, None), (None, 0)]
     assert mixing.topic_words(docs.limit(0)) == []
     assert spark.createDataFrame([("日本 12345 a--b",)], "text string").select(mixing.word_tokens(F.col("text"))).first()[0] == 7
