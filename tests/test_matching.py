@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from quarry.functions import matching
 from quarry.functions.ids import stable_ids
@@ -79,3 +80,12 @@ def test_every_occurrence_is_found_from_few_candidates(spark):
         assert sorted(tuple(r) for r in got.select("text", "term", "pos").collect()) == sorted(w for w in want if len(w[1]) >= least)
     grams = {r.term: r.gram for r in matching.rarest_gram(term_table, "term", [1, 2, 3, 6]).collect()}
     assert len({grams[f"{a} search"] for a in makers}) == len(makers)
+
+
+def test_only_terms_go_to_every_task(spark):
+    texts = spark.range(1).select(F.concat(F.repeat(F.lit("made up "), F.lit(400)), "id").alias("text"))
+    terms = spark.range(50).select(F.when(F.col("id") == 0, "up made").otherwise(F.concat(F.lit("made up "), "id")).alias("term"))
+    found = matching.occurrences(texts, "text", terms, "term", min_len=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("BroadcastExchange.*Generate", plan, re.DOTALL)
+    assert sorted(r.pos for r in found.collect()) == [6 + 8 * i for i in range(399)]
