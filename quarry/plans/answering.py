@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import empty_str_array
-from quarry.operators import grounding, requests, retrieval
+from quarry.operators import block_search, grounding, requests, retrieval
 from quarry.session import freeze
 from quarry.sources import files
 from quarry.sources.tables import Tables, table_exists
@@ -78,8 +78,7 @@ def answer_batch(spark: SparkSession, root: str, out: str, generator: Callable |
     index = retrieval.build_index(retrieval.chunk_records(t.chunk_lines))
     files.table_overwrite(index, f"{out}/index")
     index = spark.read.parquet(f"{out}/index")
-    postings = retrieval.term_postings(index)
-    hits = retrieval.keyword_topk(q, postings, TOP_K)
+    hits = block_search.keyword_topk(q, block_search.searchable_chunks(index), TOP_K)
     files.table_overwrite(hits, f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
     labelled = validated.where(F.col("valid")).join(t.questions.select("question_id", "in_domain"), "question_id")
