@@ -81,6 +81,12 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> Itera
         yield row, at[np.lexsort((ids[at], -scores[row, at]))[:k]]
 
 
+def _first(hits: np.ndarray, k: int) -> np.ndarray:
+    """The k best hits of each query, from columns of query, neighbour and score."""
+    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k]
+
+
 def top_k(embeddings: DataFrame, is_query: str, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best other vectors of each query.
 
@@ -151,6 +157,8 @@ def top_k(embeddings: DataFrame, is_query: str, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (ids.tobytes(), found.tobytes())] + [pa.array([want.tolist()], pa.list_(pa.int64()))], names=["query_ids", "queries", "rings"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The k best that a task finds for each query: ``kept`` has query, neighbour and score by block of queries."""
+        kept: dict[bytes, np.ndarray] = {}
         for batch in batches:
             for query_ids, queries, ids, vectors in zip(*(batch.column(c).to_pylist() for c in ("query_ids", "queries", "ids", "vectors"))):
                 own, ids = np.frombuffer(query_ids, np.int64), np.frombuffer(ids, np.int64)
@@ -158,12 +166,15 @@ def top_k(embeddings: DataFrame, is_query: str, k: int) -> DataFrame:
                 # Products of floats are exact as long as no sum can pass 2**53.
                 exact = np.float64 if square < 1 << 52 else np.int64
                 scores = (a.astype(exact) @ b.astype(exact).T).astype(np.int64)
-                found = [(own[row], ids[at], scores[row, at]) for row, best in _best(scores, ids, own, k) for at in best]
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], pa.int64()) for i in range(3)], names=["query_id", "vec_id", "score"])
+                found = [np.stack([np.full(len(best), own[row]), ids[best], scores[row, best]]) for row, best in _best(scores, ids, own, k)]
+                kept[query_ids] = _first(np.concatenate([kept.get(query_ids, np.empty((3, 0), np.int64)), *found], axis=1), k)
+        for found in kept.values():
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
 
     filed = keyed.repartitionByRange("ring", "distance", "vec_id").sortWithinPartitions("ring", "distance", "vec_id").mapInArrow(blocks, "ring long, ids binary, vectors binary")
     asked = keyed.where(is_query).repartitionByRange("ring", "distance", "vec_id").sortWithinPartitions("ring", "distance", "vec_id")
-    asked = asked.select("vec_id", "vector").mapInArrow(needed, "query_ids binary, queries binary, rings array<long>").withColumn("ring", F.explode("rings")).drop("rings")
-    hits = filed.join(asked, "ring").select("query_ids", "queries", "ids", "vectors").mapInArrow(multiply, "query_id long, vec_id long, score long")
+    asked = asked.select("vec_id", "vector").mapInArrow(needed, "query_ids binary, queries binary, rings array<long>")
+    # Each task gets some blocks of vectors and of queries. Sent to every task, the queries would first have to fit into the driver.
+    hits = filed.hint("shuffle_replicate_nl").join(asked, F.array_contains("rings", F.col("ring"))).select("query_ids", "queries", "ids", "vectors").mapInArrow(multiply, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

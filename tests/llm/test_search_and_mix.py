@@ -23,6 +23,13 @@ def test_exact_top_k(spark):
     assert vector_search.top_k(table.where("vec_id < 3"), "vec_id = 0", 10).count() == 2
 
 
+def test_queries_of_exact_search_are_not_sent_through_the_driver(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = vector_search.top_k(table, "vec_id % 2 = 0", 3)
+    assert found.count() == 450
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_raked_shares(spark):
     cells = spark.createDataFrame([("a", "x", 700), ("a", "y", 100), ("b", "x", 50), ("b", "y", 150), (None, "x", 40)], "source string, lang string, tokens long")
     share = lambda *rows: spark.createDataFrame(rows, "value string, share double")
