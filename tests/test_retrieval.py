@@ -7,6 +7,7 @@ import io
 import re
 
 from quarry.operators import grounding, retrieval
+from quarry.plans import jobs
 from tests import models
 
 
@@ -118,3 +119,10 @@ def test_nearest_chunks_are_filled_up_without_lists_of_all_scores(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         found.explain(True)
     assert "collect_list" not in plan.getvalue()
+
+
+def test_guarded_answers_search_once(spark, data_dir, monkeypatch):
+    searches, search = [], jobs.keyword_hits
+    monkeypatch.setattr(jobs, "keyword_hits", lambda *a: searches.append(a) or search(*a))
+    assert jobs.answered_question_log(spark, data_dir).count() == jobs.questions_valid(spark, data_dir).count()
+    assert len(searches) == 1
