@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import conversations as conv
 from quarry.operators import reports
@@ -49,6 +50,16 @@ def test_longer_names_hide_shorter_ones_in_questions(spark):
     assert _sorted(reports.knowledge_gaps(logged, feedback, names)) == [("T1", 1, 0, 1, 1), ("T2", 1, 1, 0, 0), ("T3", 1, 0, 1, 1)]
 
 
+def test_gap_report_takes_exchanges_apart_once(spark):
+    # A made-up question for the test.
+    body = spark.createDataFrame([("i1", "What is Kafka?")], "interaction_id string, body string")
+    logged = body.select("interaction_id", F.reverse(F.reverse("body")).alias("question"), F.lit(True).alias("grounded"), F.array(F.lit("T1")).alias("grounded_technology_ids"))
+    feedback = spark.sql("SELECT 'i1' AS interaction_id, true AS valid, -1 AS score, timestamp'2026-01-01' AS created_at, 1L AS post_id")
+    report = reports.knowledge_gaps(logged, feedback, spark.createDataFrame([("T1", "Kafka")], "technology_id string, technology_name string"))
+    assert _sorted(report) == [("T1", 1, 1, 0, 1)]
+    assert "reverse(" not in report._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_catalog_load_keeps_keys_and_adds_once(spark):
     existing = spark.sql("SELECT 7L AS technology_key, 'T0012' AS technology_id, 'A' AS technology_name, 'c' AS category_name, 's' AS source_id, timestamp'2026-01-01' AS loaded_at")
     silver = spark.createDataFrame([("A", "x", "s"), ("b", "y", "s"), ("B", "z", None), ("B", "z", None)], "technology_name string, category_raw string, source_id string")
