@@ -62,3 +62,23 @@ def test_shortest_paths_equal_a_plain_search(spark):
         assert r.path == [] if r.hops is None else (r.path[0], r.path[-1], len(r.path)) == (r[0], r[1], r.hops + 1)
         assert set(zip(r.path, r.path[1:])) <= edges
     assert any(r.hops and r.hops > 2 for r in found) and any(r.hops is None for r in found)
+
+
+def test_many_sources_take_few_rows_through_a_dense_graph(spark, monkeypatch):
+    n, frozen = 150, []
+    nodes = [f"T{i:03d}" for i in range(n)]
+    edges = {(nodes[i], nodes[(i + d) % n]) for i in range(n) for d in range(1, 31)}
+    pairs = [(a, nodes[(i + d) % n]) for i, a in enumerate(nodes) for d in (0, 30, 31, 149)]
+    freeze = flow_graph.freeze
+
+    def counted(df):
+        frozen.append(freeze(df))
+        return frozen[-1]
+
+    monkeypatch.setattr(flow_graph, "freeze", counted)
+    columns = "source_technology_id string, target_technology_id string"
+    found = {(r[0], r[1]): r for r in flow_graph.shortest_paths(spark.createDataFrame(pairs, columns), spark.createDataFrame(sorted(edges), columns)).collect()}
+    assert [found[p].hops for p in pairs] == [0, 1, 2, 5] * n
+    assert all(len(r.path) == r.hops + 1 and set(zip(r.path, r.path[1:])) <= edges for r in found.values())
+    # Every source reaches every node, which would be n * n rows.
+    assert sum(df.count() for df in frozen) < n * n
